@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -9,6 +10,8 @@ from collections import Counter
 def plain(v):
     if isinstance(v, list):
         return tuple(plain(x) for x in v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9) if math.isfinite(v) else v
     return v

@@ -45,7 +45,7 @@ _FIT = f"""array_min(transform({_CANDIDATES}, c -> aggregate(
         'b', acc.b + c.alpha * c.beta * (yt - acc.l - acc.b),
         'sse', acc.sse + (yt - acc.l - acc.b) * (yt - acc.l - acc.b)),
     acc -> named_struct(
-        'score', round((size(y) - 2) * ln(greatest(acc.sse, 1e-12D) / (size(y) - 2)) + 2 * c.k, 9),
+        'score', round(greatest(size(y) - 2, 1) * ln(greatest(acc.sse, 1e-12D) / greatest(size(y) - 2, 1)) + 2 * c.k, 9),
         'k', c.k, 'alpha', c.alpha, 'beta', c.beta, 'l', acc.l, 'b', acc.b, 'sse', acc.sse))))"""
 
 
@@ -101,8 +101,10 @@ def forecast(df: DataFrame, series: list[str], period: str = "year", measure: st
         F.lit(None).cast("double").alias("lower"),
         F.lit(None).cast("double").alias("upper"),
     )
-    fitted = s.filter(F.size("y") >= MIN_FITTED).withColumn("_fit", F.expr(_FIT))
-    half = F.lit(Z95) * F.sqrt(F.col("_fit.sse") / (F.size("y") - 2))
+    # The guard sits inside the expression too: the optimizer may evaluate it before the filter.
+    enough = F.size("y") >= MIN_FITTED
+    fitted = s.filter(enough).withColumn("_fit", F.when(enough, F.expr(_FIT)))
+    half = F.lit(Z95) * F.sqrt(F.col("_fit.sse") / F.greatest(F.size("y") - 2, F.lit(1)))
     point = F.col("_fit.l") + F.col("_fit.b")
     estimate = fitted.select(
         *series,
