@@ -237,10 +237,15 @@ def calendar_dimension(spark: SparkSession, as_of: dt.date, start: dt.date = CAL
     )
 
 
-def star_tables(listing: DataFrame, detail: DataFrame, seller: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
-    """The product, brand, shop and set-aside item tables from landed responses."""
-    items = R.listing_products(listing, dedup=False)
-    latest = latest_details(detail)
+def star_tables(listing: DataFrame, detail: DataFrame, seller: DataFrame, as_of: dt.date,
+                items: DataFrame | None = None, latest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The product, brand, shop and set-aside item tables from landed responses.
+
+    ``items`` (listed products) and ``latest`` (latest usable detail per
+    product) may be passed in already computed.
+    """
+    items = items if items is not None else R.listing_products(listing, dedup=False)
+    latest = latest if latest is not None else latest_details(detail)
     enriched = items.join(
         latest.select("productid", "fetched_at", "day_ago_created", "brand_id").withColumnRenamed(
             "fetched_at", "detail_fetched_at"
@@ -277,8 +282,16 @@ def build_star_schema(spark: SparkSession, root: str, as_of: str | dt.date = DEF
     """
     as_of = parse_day(as_of)
     out = out_dir or new_work_dir(spark, "star")
-    t = star_tables(_listing(spark, root), _detail(spark, root), _seller(spark, root), as_of)
-    t["calendar"] = calendar_dimension(spark, as_of)
-    for name in ("brand", "shop", "calendar", "set_aside", "product"):
-        t[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    # Parsed items and the latest detail per product feed several tables; parse each payload once.
+    items = R.listing_products(_listing(spark, root), dedup=False).persist()
+    latest = latest_details(_detail(spark, root)).persist()
+    try:
+        t = star_tables(_listing(spark, root), _detail(spark, root), _seller(spark, root), as_of,
+                        items=items, latest=latest)
+        t["calendar"] = calendar_dimension(spark, as_of)
+        for name in ("brand", "shop", "calendar", "set_aside", "product"):
+            t[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    finally:
+        items.unpersist()
+        latest.unpersist()
     return spark.read.parquet(f"{out}/product")
