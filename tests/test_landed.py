@@ -65,3 +65,32 @@ def test_approx_distinct_within_error(spark, root):
     errs = [abs(got[k] - len(v)) / max(len(v), 1) for k, v in exact.items()]
     assert all(e <= 0.10 for e in errs)
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+def test_price_history_per_product(spark, root):
+    acc = {}
+    for r, _, i in brute.items(root):
+        c = brute.product_columns(i)
+        if c[0] is None:
+            continue
+        k = (c[0], c[5])
+        lo, hi, n = acc.get(k, (r["fetched_at"], r["fetched_at"], 0))
+        acc[k] = (min(lo, r["fetched_at"]), max(hi, r["fetched_at"]), n + 1)
+    assert_same(extract.price_history_per_product(spark, root), [(*k, *v) for k, v in acc.items()])
+
+
+def test_shop_rating_trend(spark, root):
+    per = {}
+    for s in brute.seller_rows(root):
+        per.setdefault(s["shopid"], []).append(s)
+    expected = []
+    for k, ss in per.items():
+        ss.sort(key=lambda s: (s["fetched_at"], s["fetch_id"]))
+        f, last = ss[0], ss[-1]
+        rc = None if f["avg_rating_point"] is None or last["avg_rating_point"] is None else (
+            last["avg_rating_point"] - f["avg_rating_point"])
+        fc = None if f["total_follower"] is None or last["total_follower"] is None else (
+            last["total_follower"] - f["total_follower"])
+        expected.append((k, len(ss), f["fetched_at"], last["fetched_at"], f["avg_rating_point"],
+                         last["avg_rating_point"], rc, fc))
+    assert_same(extract.shop_rating_trend(spark, root), expected)

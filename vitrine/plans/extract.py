@@ -295,3 +295,43 @@ def build_star_schema(spark: SparkSession, root: str, as_of: str | dt.date = DEF
         items.unpersist()
         latest.unpersist()
     return spark.read.parquet(f"{out}/product")
+
+
+# ---------------------------------------------------------------- histories
+
+
+def price_history_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct price each product was listed at, with first and last sighting and sighting count.
+
+    A sighting is one listed item of one fetch, so copies of a landed fetch
+    count once.  Partial aggregates keep a product listed on every page of
+    every run cheap.
+    """
+    items = R.listing_products(_listing(spark, root), dedup=True)
+    return items.filter(F.col("productid").isNotNull()).groupBy("productid", "price").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("sightings"),
+    )
+
+
+def shop_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per shop: rating and followers at its first and latest usable profile fetch, and the change.
+
+    Order within a shop is (fetched_at, fetch_id); copies of a landed fetch
+    count once.  Both ends are partial ``min``/``max`` aggregates of a struct,
+    so no shop's fetches have to meet in one task.
+    """
+    s = R.usable_sellers(_seller(spark, root), dedup=True)
+    snap = F.struct("fetched_at", "fetch_id", "avg_rating_point", "total_follower")
+    per = s.groupBy("shopid").agg(F.min(snap).alias("f"), F.max(snap).alias("l"), F.count(F.lit(1)).alias("fetches"))
+    return per.select(
+        "shopid",
+        F.col("fetches").cast("bigint").alias("fetches"),
+        F.col("f.fetched_at").alias("first_fetched_at"),
+        F.col("l.fetched_at").alias("last_fetched_at"),
+        F.col("f.avg_rating_point").alias("first_rating"),
+        F.col("l.avg_rating_point").alias("last_rating"),
+        (F.col("l.avg_rating_point") - F.col("f.avg_rating_point")).cast("decimal(9,4)").alias("rating_change"),
+        (F.col("l.total_follower") - F.col("f.total_follower")).cast("bigint").alias("follower_change"),
+    )
