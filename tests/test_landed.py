@@ -94,3 +94,15 @@ def test_shop_rating_trend(spark, root):
         expected.append((k, len(ss), f["fetched_at"], last["fetched_at"], f["avg_rating_point"],
                          last["avg_rating_point"], rc, fc))
     assert_same(extract.shop_rating_trend(spark, root), expected)
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, root):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        keys = sorted((r.fetch_id, r.created_date, r.dateid) for r in extract.date_key_lookup(spark, root).collect())
+        runs = sorted(tuple(r) for r in extract.resume_listing_crawl(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert keys == sorted((r[0], r[2], r[3]) for r in brute.date_key_lookup(root))
+    assert runs == sorted(brute.resume_listing_crawl(root))

@@ -83,3 +83,13 @@ def test_snapshot_replay_round_trip(spark, root, tmp_path):
     assert_same(loaded, tables.read(spark, root, "wh_product").collect())
     again = streams.replay_snapshots(spark, str(tmp_path / "snap"), str(tmp_path / "run"))
     assert again.count() == loaded.count()
+
+
+def test_key_checks_set_rows_aside(spark, root, tmp_path):
+    pk = quality.primary_key_check(spark, root, out_dir=str(tmp_path / "pk"))
+    aside = spark.read.parquet(str(tmp_path / "pk" / "set_aside"))
+    assert aside.count() == pk.filter("NOT kept").count()
+    assert {r.reason for r in aside.select("reason").distinct().collect()} <= {"duplicate_key"}
+    fk = quality.foreign_key_check(spark, root, out_dir=str(tmp_path / "fk"))
+    orphans = spark.read.parquet(str(tmp_path / "fk" / "set_aside"))
+    assert orphans.count() == fk.filter("NOT (brand_ok AND shop_ok AND date_ok)").count()
