@@ -8,11 +8,10 @@ is a fresh local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library relies on; cluster operators may override the sizes.
 RECOMMENDED_CONF = {
@@ -37,12 +36,16 @@ def create_session(master: str = "local[*]", app_name: str = "vitrine", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent, a new local folder is created and set, so that
-    ``DataFrame.checkpoint()`` and stream checkpoints have a home.
+    When the setting is absent and Spark runs in one local process, a new local
+    folder is created and set.  On a cluster there is no such fallback, since
+    executors could not read what the driver or another executor put there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     root = tempfile.mkdtemp(prefix="vitrine-")
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
@@ -51,8 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/vitrine/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/vitrine/{purpose}-{uuid.uuid4().hex[:12]}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    return files.makeQualified(folder).toString()
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the work folder and read from there: later steps neither repeat nor lose its work."""
+    path = new_work_dir(spark, purpose) + "/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
