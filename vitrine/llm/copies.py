@@ -29,7 +29,11 @@ from pyspark.sql import functions as F
 from vitrine.session import materialize, new_work_dir
 from vitrine.tables import read
 
-STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each state partition would otherwise set aside some megabytes of disk, used or not.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
