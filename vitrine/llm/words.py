@@ -17,7 +17,7 @@ import numpy as np
 import regex
 
 #: Words whose ids a Python worker keeps; further words are encoded whenever they come up.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 200_000
 #: Longer words are rare and not worth keeping.
 KEPT_LENGTH = 40
 #: White space as the vocabulary's split pattern sees it; str.split() also cuts at U+001C to U+001F.
