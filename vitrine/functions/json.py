@@ -30,11 +30,23 @@ def parse_object(text: Column | str, fields: list[str]) -> Column:
     Field names match case-sensitively.  Only the named top-level fields are
     materialised; the rest of the document is tokenised and skipped, which keeps
     large payloads (long HTML descriptions) cheap.
+
+    The corrupt-text field is null only if the text is exactly one JSON object.
+    Spark alone takes blank text for an object without fields and ignores what
+    follows an object; as the only element of an array it has to be complete.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.VariantType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(_col(text), schema, {"columnNameOfCorruptRecord": CORRUPT})
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in fields]))
+    text = _col(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+
+    def only(found: Column) -> Column:
+        first = F.get(found, F.lit(0))
+        good = F.coalesce((F.size(found) == 1) & first.isNotNull(), F.lit(False))
+        corrupt = F.when(~good, F.lit("not one JSON object")).alias(CORRUPT)
+        return F.struct(*[F.when(good, first.getField(f)).alias(f) for f in fields], corrupt)
+
+    # Through transform(), the text is parsed once for all fields.
+    return F.get(F.transform(F.array(parsed), only), F.lit(0))
 
 
 def parsed_ok(text: Column | str, parsed: Column) -> Column:
