@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import TextEncoder, read_vocabulary
+from vitrine.llm.words import TextEncoder, limit_batches, read_vocabulary
 from vitrine.tables import read
 
 
@@ -113,6 +113,7 @@ def encoding_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str |
     Comparing the digests between two vocabularies' versions or two releases of
     this library shows which documents tokenise differently.
     """
+    limit_batches(spark)
     vocabulary = vocabulary or read_vocabulary()
     docs = read(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
     decoded = docs.withColumn("decoded", decode(F.col("ids"), vocabulary))

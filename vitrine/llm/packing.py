@@ -6,7 +6,7 @@ piece first, each into the open sequence with the least room that still holds
 it.  A segment tree over the amounts of free room finds that sequence in
 O(log capacity).
 
-Each partition packs its own pieces, a batch of some thousand at a time, so no
+Each partition packs its own pieces, a batch of about a thousand at a time, so no
 row is shuffled and memory is bounded, however many documents there are; only
 the last sequences of each batch can stay half empty.
 
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm.words import TextEncoder, read_vocabulary
+from vitrine.llm.words import TextEncoder, limit_batches, read_vocabulary
 from vitrine.tables import read
 
 CAPACITY = 2048
@@ -153,6 +153,7 @@ def place(length: Column, capacity: int = CAPACITY) -> Column:
 
 def pack(docs: DataFrame, vocabulary: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` of the documents with the ``sequence_id`` and ``offset`` that each is packed at."""
+    limit_batches(docs.sparkSession)
     cuts = pieces(docs, vocabulary, text, capacity)
     return cuts.withColumn("place", place(F.col("length"), capacity)).select(*cuts.columns, "place.*")
 

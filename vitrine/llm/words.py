@@ -15,6 +15,7 @@ import unicodedata
 
 import numpy as np
 import regex
+from pyspark.sql import SparkSession
 
 #: Words whose ids a Python worker keeps; further words are encoded whenever they come up.
 KEPT_WORDS = 200_000
@@ -36,6 +37,11 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session send Python so many rows at a time: a batch's texts and ids are in memory together."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def byte_symbols() -> list[str]:
     """A printable character for each byte: itself where it is printable, else the next unused one from U+0100."""
     printable = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
