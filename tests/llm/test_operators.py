@@ -29,7 +29,7 @@ def test_encoding_equals_the_library():
     library, own, fast = Tokenizer.from_file(vocabulary_path()), bpe.BytePairCodec(read_vocabulary()), packing.LibraryEncoder(read_vocabulary())
     for text in [t or "" for t in ODD] + words(random.Random(1), 50):
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text).tolist() == fast.encode(text).tolist() == ids
+        assert own.encode([text])[0].tolist() == fast.encode([text])[0].tolist() == ids
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -57,7 +57,7 @@ def test_packed_pieces_rebuild_the_documents(spark):
     joined = {}
     for r in rows:
         joined[r.doc.text, r.doc.doc_id] = joined.get((r.doc.text, r.doc.doc_id), b"") + bytes(r.ids)
-    assert sorted(joined.values()) == sorted(encoder.encode(t).tobytes() + b"\1\0\0\0" for t in texts)
+    assert sorted(joined.values()) == sorted(ids.tobytes() + b"\1\0\0\0" for ids in encoder.encode(texts))
     assert packing.pack(documents(spark, []), read_vocabulary()).count() == 0
 
 

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import TextEncoder, limit_batches, read_vocabulary
+from vitrine.llm.words import TextEncoder, byte_symbols, limit_batches, read_vocabulary
 from vitrine.tables import read
 
 
@@ -38,14 +39,18 @@ class BytePairCodec(TextEncoder):
         self.merged = [ids[a + b] for a, b in model["merges"]]
         for rank, (a, b) in enumerate(model["merges"]):
             self.ranks[ids[a]][ids[b]] = rank
-        self.inner = [ids[s] for s in self.symbols]
-        self.final = [ids[s + model["end_of_word_suffix"]] for s in self.symbols]
+        self.inner = [ids[s] for s in byte_symbols()]
+        self.final = [ids[s + model["end_of_word_suffix"]] for s in byte_symbols()]
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary's strings of the ids with one space between them: this vocabulary names no other decoder."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
-    def merge(self, word: bytes) -> list[int]:
+    def merge(self, words: list[str]) -> np.ndarray:
+        merged = {w: self.merge_word(w.encode()) for w in set(words)}
+        return np.fromiter(itertools.chain.from_iterable(map(merged.__getitem__, words)), "<u4")
+
+    def merge_word(self, word: bytes) -> list[int]:
         inner, ranks, merged = self.inner, self.ranks, self.merged
         ids = [inner[b] for b in word]
         ids[-1] = self.final[word[-1]]
@@ -89,7 +94,7 @@ def encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        rows = [codec(vocabulary).encode(t.as_py()) for t in texts]
+        rows = codec(vocabulary).encode(texts.to_pylist())
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         flat = np.concatenate([np.empty(0, "<u4"), *rows]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))

@@ -26,9 +26,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from vitrine.llm.words import TextEncoder, limit_batches, read_vocabulary
+from vitrine.llm.words import TextEncoder, byte_symbols, limit_batches, read_vocabulary
 from vitrine.tables import read
 
 CAPACITY = 2048
@@ -41,10 +41,13 @@ class LibraryEncoder(TextEncoder):
 
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
-        self.model = Tokenizer.from_str(vocabulary).model
+        self.library = Tokenizer(Tokenizer.from_str(vocabulary).model)
+        self.library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.symbols = {byte: symbol for byte, symbol in enumerate(byte_symbols()) if byte != ord(" ")}
 
-    def merge(self, word: bytes) -> list[int]:
-        return [t.id for t in self.model.tokenize("".join([self.symbols[b] for b in word]))]
+    def merge(self, words: list[str]) -> np.ndarray:
+        symbols = " ".join(words).encode().decode("latin-1").translate(self.symbols)
+        return np.array(self.library.encode_batch_fast([symbols], add_special_tokens=False)[0].ids, "<u4")
 
 
 @functools.lru_cache(maxsize=2)
@@ -120,8 +123,8 @@ def pieces(docs: DataFrame, vocabulary: str, text: str = "text", capacity: int =
     @F.arrow_udf(kind)
     def cut(texts: pa.Array) -> pa.Array:
         ends, starts, lengths, chunks, totals = [0], [], [], [], []
-        for t in texts:
-            ids = np.append(encoder(vocabulary).encode(t.as_py()), np.uint32(END)).astype("<u4")
+        for ids in encoder(vocabulary).encode(texts.to_pylist()):
+            ids = np.append(ids, np.uint32(END)).astype("<u4")
             for start in range(0, len(ids), capacity):
                 part = ids[start : start + capacity]
                 starts.append(start)
