@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +31,7 @@ def test_encoding_equals_the_library():
     for text in [t or "" for t in ODD] + words(random.Random(1), 50):
         ids = library.encode(text, add_special_tokens=False).ids
         assert own.encode([text])[0].tolist() == fast.encode([text])[0].tolist() == ids
-        assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert own.decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py() == library.decode(ids, skip_special_tokens=False)
 
 
 def test_best_fit_decreasing():

@@ -19,6 +19,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ class BytePairCodec(TextEncoder):
         super().__init__(vocabulary)
         model = self.spec["model"]
         ids: dict[str, int] = model["vocab"]
-        self.tokens = [t for t, _ in sorted((ids | self.specials).items(), key=lambda x: x[1])]
+        self.tokens = pa.array([t for t, _ in sorted((ids | self.specials).items(), key=lambda x: x[1])])
         # ranks[left][right] is the rank of merging two neighbours, merged[rank] the id that replaces them.
         self.ranks: list[dict[int, int]] = [{} for _ in self.tokens]
         self.merged = [ids[a + b] for a, b in model["merges"]]
@@ -42,9 +43,10 @@ class BytePairCodec(TextEncoder):
         self.inner = [ids[s] for s in byte_symbols()]
         self.final = [ids[s + model["end_of_word_suffix"]] for s in byte_symbols()]
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary's strings of the ids with one space between them: this vocabulary names no other decoder."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The vocabulary's strings of each row's ids with one space between them: this vocabulary names no other decoder."""
+        strings = pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values))
+        return pc.binary_join(strings, " ")
 
     def merge(self, words: list[str]) -> np.ndarray:
         merged = {w: self.merge_word(w.encode()) for w in set(words)}
@@ -107,7 +109,7 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        return pa.array([codec(vocabulary).decode(r.values.to_numpy(zero_copy_only=False).tolist() if r.is_valid else []) for r in rows], pa.string())
+        return codec(vocabulary).decode(rows)
 
     return text(ids)
 

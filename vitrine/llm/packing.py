@@ -20,6 +20,7 @@ a partition, which a scan keeps when a lost task runs again.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ from vitrine.tables import read
 CAPACITY = 2048
 #: The id that closes each document.
 END = 1
+#: Words that the library gets in one call, which takes a few hundred bytes for each.
+AT_ONCE = 2_000
 
 
 class LibraryEncoder(TextEncoder):
@@ -46,8 +49,11 @@ class LibraryEncoder(TextEncoder):
         self.symbols = {byte: symbol for byte, symbol in enumerate(byte_symbols()) if byte != ord(" ")}
 
     def merge(self, words: list[str]) -> np.ndarray:
-        symbols = " ".join(words).encode().decode("latin-1").translate(self.symbols)
-        return np.array(self.library.encode_batch_fast([symbols], add_special_tokens=False)[0].ids, "<u4")
+        ids = [np.empty(0, "<u4")]
+        for some in itertools.batched(words, AT_ONCE):
+            symbols = " ".join(some).encode().decode("latin-1").translate(self.symbols)
+            ids += [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast([symbols], add_special_tokens=False)]
+        return np.concatenate(ids)
 
 
 @functools.lru_cache(maxsize=2)
