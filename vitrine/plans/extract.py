@@ -11,8 +11,9 @@ names.  Nothing reads the clock: ``as_of`` is a parameter.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import tables
@@ -188,14 +189,14 @@ def orphan_shop_report(spark: SparkSession, root: str) -> DataFrame:
     return pairs.join(shops, "shopid", "left_anti").select("productid", "shopid")
 
 
-def approx_distinct_products_per_shop(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listed products per seller (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_products_per_shop(spark: SparkSession, root: str, log2_size: int = 13) -> DataFrame:
+    """Estimated distinct listed products per seller, with a standard error of about 1% (0.9 / sqrt(2 ** ``log2_size``)).
 
-    The sketch is a fixed-size partial aggregate, so a seller with a third of
-    all listings costs no more memory than a small one.
+    The sketch is a partial aggregate: small for a small seller, and bounded for
+    one with a third of all listings.
     """
     items = R.listing_products(_listing(spark, root), dedup=False).filter(F.col("shopid").isNotNull())
-    return items.groupBy("shopid").agg(F.approx_count_distinct("productid", rsd).cast("bigint").alias("distinct_products"))
+    return items.groupBy("shopid").agg(F.hll_sketch_estimate(F.hll_sketch_agg("productid", log2_size)).alias("distinct_products"))
 
 
 def resume_listing_crawl(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +316,29 @@ def price_history_per_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def price_drop_alerts(spark: SparkSession, root: str, min_drop: float = 0.05) -> DataFrame:
+    """Products whose price fell by more than the share ``min_drop`` between their last two crawl days.
+
+    A day's price is that of the product's latest item on it.  A partial ``max``
+    leaves one row per product and day, so the window over a product stays short.
+    """
+    items = R.listing_products(_listing(spark, root), dedup=False).filter("productid IS NOT NULL AND price IS NOT NULL")
+    days = items.groupBy("productid", utc_date("fetched_at").alias("date")).agg(
+        F.max(F.struct("fetched_at", "fetch_id", "pos", "price", "product_name")).alias("item")
+    )
+    newest_first = Window.partitionBy("productid").orderBy(F.desc("date"))
+    runs = days.select(
+        "productid", F.col("item.product_name").alias("product_name"),
+        F.lead("date").over(newest_first).alias("previous_date"), F.col("date").alias("latest_date"),
+        F.lead("item.price").over(newest_first).alias("previous_price"), F.col("item.price").alias("latest_price"),
+        F.row_number().over(newest_first).alias("run"),
+    )
+    fall = F.col("previous_price").cast("bigint") - F.col("latest_price")
+    # The share is an exact decimal, so a fall of just that share gives no row.
+    fallen = (F.col("previous_price") > 0) & (fall > F.col("previous_price") * F.lit(Decimal(str(min_drop))))
+    return runs.filter(F.col("run") == 1).filter(fallen).withColumn("drop", fall / F.col("previous_price")).drop("run")
+
+
 def shop_rating_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per shop: rating and followers at its first and latest usable profile fetch, and the change.
 
