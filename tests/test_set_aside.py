@@ -48,3 +48,10 @@ def test_distinct_estimate_stays_close(spark, root):
     exact = {r.shopid: r.n for r in extract.R.listing_products(spark.read.parquet(os.path.join(root, "listing_responses.parquet"))).filter("shopid IS NOT NULL").groupBy("shopid").agg(F.countDistinct("productid").alias("n")).collect()}
     found = {r.shopid: r.distinct_products for r in extract.approx_distinct_products_per_shop(spark, root).collect()}
     assert found.keys() == exact.keys() and all(abs(found[s] - n) <= 0.1 * n for s, n in exact.items())
+
+
+def test_items_of_a_page_landed_twice_are_set_aside_once(spark, sf001):
+    listing, detail, seller = (spark.read.parquet(f"{sf001}/{t}_responses.parquet") for t in ("listing", "detail", "seller"))
+    tables = extract.star_tables(listing.union(listing), detail.limit(0), seller, dt.date(2026, 6, 30))
+    items = extract.R.listing_products(listing.dropDuplicates(["fetch_id"]), dedup=False)
+    assert tables["set_aside"].count() == items.count() > 0

@@ -263,7 +263,7 @@ def star_tables(listing: DataFrame, detail: DataFrame, seller: DataFrame, as_of:
     product = kept.distinct()
     set_aside = enriched.filter(F.col("detail_fetched_at").isNull()).select(
         "fetch_id", "pos", "productid", F.lit("no_usable_detail").alias("reason")
-    )
+    ).distinct()  # a page that landed twice is one fetch
     chosen = latest.join(items.select("productid").distinct(), "productid", "left_semi")
     brand = chosen.filter(F.col("brand_id").isNotNull()).select(
         F.col("brand_id").alias("brandid"), "brand_name"
