@@ -157,6 +157,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert near == pytest.approx([c for c in cosines[:5] if c > 0])
 
 
+def test_copies_of_a_toxic_text_hide_no_others(spark):
+    """Insults are stand-ins made up for the test."""
+    rng, bad = random.Random(10), ["grumblo", "snarfix", "blortan"]
+    long = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(1500))
+    texts = [f"{w} {rng.choice(bad)}" if i % 5 == 0 else w for i, w in enumerate(words(rng, 400))]
+    rows = [(i, t, int(i % 5 == 0)) for i, t in enumerate(texts)] + [(1000 + i, long, 1) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    index = toxicity.learn(docs, docs.filter("doc_id % 4 != 2").select("doc_id", "toxic"))
+    said = docs.filter("doc_id % 4 = 2 AND toxic = 1 AND doc_id < 1000").select(toxicity.toxicity(index, F.col("text"))["score"].alias("score"))
+    assert said.filter(F.col("score") < toxicity.THRESHOLD).count() == 0
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(1500, 8)) + 4 * rng.normal(size=(12, 8))[rng.integers(12, size=1500)]

@@ -30,8 +30,8 @@ from vitrine.tables import read
 
 #: Labelled documents that are learned from, those with the smallest hashed ids.
 EXAMPLES = 20_000
-#: Stems considered, those most tied to the label; of them one is picked if it stands out by so many deviations.
-STEMS, DEVIATIONS = 2_000, 6.0
+#: A stem can be picked if it stands out among toxic examples by so many deviations.
+DEVIATIONS = 6.0
 #: A stem is usual if this share as many toxic examples hold it as hold the most usual one; others need so many examples that no picked stem explains.
 USUAL, NEEDED = 0.35, 4
 #: Letters of the shortest and the longest stem.
@@ -165,14 +165,16 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     split = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not split.toxic or split.toxic == split.n:
         return build_index([(None, int(bool(split.toxic)), {})] if split.n else [], {})
-    share = split.toxic / split.n
 
     def begin(texts: pa.Array) -> pa.Array:
         return pa.array([list(stems(set(_WORD.findall((t.as_py() or "").lower())))) for t in texts], pa.list_(pa.string()))
 
-    seen = labelled.select("label", F.explode(F.arrow_udf(begin, "array<string>")("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    once = labelled.dropDuplicates(["label", "text"])  # copies of a text say nothing new about its words
+    split = once.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
+    share = split.toxic / split.n
+    seen = once.select("label", F.explode(F.arrow_udf(begin, "array<string>")("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     tied = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    top = frozenset(r.word for r in seen.filter(tied >= DEVIATIONS / 2).orderBy(F.desc(tied), "word").limit(STEMS).collect())
+    top = frozenset(r.word for r in seen.filter(tied >= DEVIATIONS).collect())
 
     def held(words: frozenset[str]) -> Column:
         def count(texts: pa.Array) -> pa.Array:
@@ -180,12 +182,12 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
 
         return F.arrow_udf(count, "map<string, int>")("text")
 
-    examples = [(r.id, r.label, r.words) for r in labelled.select("id", "label", held(top).alias("words")).collect()]
-    picked = frozenset(telling_stems([(y, frozenset(w)) for _, y, w in examples]))
+    examples = [(r.id, r.label, r.words, r.text) for r in labelled.select("id", "label", held(top).alias("words"), F.md5("text").alias("text")).collect()]
+    picked = frozenset(telling_stems([(y, frozenset(w)) for (y, _), w in {(y, text): w for _, y, w, text in examples}.items()]))
     frequency = texts.select(F.explode(F.map_keys(held(picked)))).groupBy("col").count().collect()
     documents = docs.count()
     idf = {r.col: math.log((1 + documents) / (1 + r["count"])) + 1 for r in frequency}
-    return build_index([(i, y, {w: c for w, c in words.items() if w in picked}) for i, y, words in examples], idf)
+    return build_index([(i, y, {w: c for w, c in words.items() if w in picked}) for i, y, words, _ in examples], idf)
 
 
 def toxicity(index: ExampleIndex, text: Column) -> Column:
