@@ -145,16 +145,26 @@ def test_toxicity_on_held_out_documents(spark):
     index = toxicity.learn(docs, labels.filter(F.pmod("doc_id", F.lit(4)) != 2))
     rated = docs.join(labels, "doc_id").select("toxic", (toxicity.toxicity(index, F.col("text"))["score"] >= toxicity.THRESHOLD).cast("int").alias("said"))
     assert rated.filter("toxic != said").count() == 0
-    counts = {"grumblo": 1, "snarfix": 2}
-    counts = {s: 1 for s in index.idf if any(w.startswith(s) for w in counts)}
-    query, vectors = index.vector(counts), [dict() for _ in index.total]
-    for w, blocks in index.postings.items():
-        for b, (places, weights) in blocks.items():
-            for i, x in zip(places, weights, strict=True):
-                vectors[b * toxicity.BLOCK + i][w] = x
-    cosines = sorted((sum(query.get(w, 0) * x for w, x in v.items()) for v in vectors), reverse=True)
-    near = [c for c, _ in index.nearest(counts, 5)]
-    assert near == pytest.approx([c for c in cosines[:5] if c > 0])
+    asked, vectors = pa.array(["grumblo Snarfix snarfix", "bab deru"]), []
+    contents = pa.array([t for t in texts if t])
+    index = toxicity.ExampleIndex(index.terms, index.weights, contents, np.zeros(len(contents)), np.arange(len(contents)))
+    for some in (contents, asked):
+        vectors.append([{} for _ in some])
+        for text, term, count in zip(*index.terms.count(some), strict=True):
+            vectors[-1][text][term] = (1 + np.log(count)) * index.weights[term]
+    length = lambda v: sum(x * x for x in v.values()) ** 0.5
+    for query, (_, near) in zip(vectors[1], index.nearest(asked, 5), strict=True):
+        cosines = sorted((sum(query.get(w, 0) * x for w, x in v.items()) / length(v) / length(query) for v in vectors[0]), reverse=True)
+        assert near.tolist() == pytest.approx([c for c in cosines[:5] if c > 0], rel=1e-4)
+
+
+def test_toxicity_of_texts_without_telling_words(spark):
+    """So few labels tie no word to them; the texts are made up for the test."""
+    rows = [(0, "red apples fall", 1), (1, "blue rivers run", 0), (2, "green hills rise", 0), (3, "ripe red apples", None), (4, "wide blue rivers", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    rated = docs.withColumn("rated", toxicity.toxicity(toxicity.learn(docs, docs), F.col("text"))).orderBy("doc_id").collect()
+    assert [r.rated.score >= toxicity.THRESHOLD for r in rated] == [True, False, False, True, False, False]
+    assert [[e.example for e in r.rated.evidence] for r in rated[3:]] == [[0], [1], []]
 
 
 def test_copies_of_a_toxic_text_hide_no_others(spark):
@@ -165,7 +175,7 @@ def test_copies_of_a_toxic_text_hide_no_others(spark):
     rows = [(i, t, int(i % 5 == 0)) for i, t in enumerate(texts)] + [(1000 + i, long, 1) for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     index = toxicity.learn(docs, docs.filter("doc_id % 4 != 2").select("doc_id", "toxic"))
-    said = docs.filter("doc_id % 4 = 2 AND toxic = 1 AND doc_id < 1000").select(toxicity.toxicity(index, F.col("text"))["score"].alias("score"))
+    said = docs.filter("doc_id % 4 = 2 AND toxic = 1").select(toxicity.toxicity(index, F.col("text"))["score"].alias("score"))
     assert said.filter(F.col("score") < toxicity.THRESHOLD).count() == 0
 
 

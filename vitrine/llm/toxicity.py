@@ -1,28 +1,32 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Labelled documents are examples; a text is compared with them by the cosine of
-TF-IDF vectors, found exactly with an inverted index whose blocks know their
-largest weights, and the nearest ones vote with their similarity as weight.
+Labelled documents are examples; a text is compared with all of them by the cosine
+of TF-IDF vectors, and the nearest ones vote with their similarity as weight.
 
-The vectors hold the word stems that tell the labels apart, and how many documents
-hold each of them is counted over the whole corpus.  Stems also cover languages that
-inflect or compound their words.
+The vectors hold every word of the examples, and how many documents hold each word is
+counted over the whole corpus.  Beginnings of words that toxic examples hold more often
+than chance explains are terms of their own, which weigh more the surer that is.  They
+also cover languages that inflect or compound their words.
 
-Results for odd input: a text without any of these stems, so also a null or empty
-one, gets the share of toxic examples among the examples without them; without any
+Copies of a labelled text are one example, whose vote is the share of toxic ones.
+
+Results for odd input: a text that shares no word with any example, so also a null or
+empty one, gets the share of toxic examples among those without words; without any
 labels or documents there is nothing to learn and every score is 0; rows labelled
 both ways count as toxic; null labels don't count; extra columns are left alone.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,130 +34,198 @@ from vitrine.tables import read
 
 #: Labelled documents that are learned from, those with the smallest hashed ids.
 EXAMPLES = 20_000
-#: A stem can be picked if it stands out among toxic examples by so many deviations.
-DEVIATIONS = 6.0
-#: A stem is usual if this share as many toxic examples hold it as hold the most usual one; others need so many examples that no picked stem explains.
-USUAL, NEEDED = 0.35, 4
 #: Letters of the shortest and the longest stem.
 STEM = 3, 8
 #: Examples that vote, and how many average examples their votes are weighed against.
 VOTES, PRIOR = 32, 0.5
-#: Vectors in a block of the index.
-BLOCK = 64
+#: Terms that most examples hold, whose weights are kept as a full matrix.
+COMMON = 512
+#: Texts that are handled at once.
+BATCH = 256
 THRESHOLD = 0.3
 
-_WORD = regex.compile(r"\p{L}+")
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word of the texts, in lower case, the number of its text and its place among the distinct words, which come last."""
+    parts = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\P{L}+")
+    words = pc.list_flatten(parts).dictionary_encode()
+    text, word = pc.list_parent_indices(parts).to_numpy(), words.indices.to_numpy()
+    real = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[word]
+    return text[real], word[real], words.dictionary
 
-def stems(words: set[str]) -> set[str]:
-    """The beginnings of words, as long as ``STEM`` allows."""
-    return {w[:n] for w in words for n in range(STEM[0], min(len(w), STEM[1]) + 1)}
 
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    return keys[first], np.diff(np.append(first, len(keys)))
 
-def count_stems(text: str | None, known: frozenset[str]) -> dict[str, int]:
-    """How many words of a text, in any case, begin with each known stem."""
-    heads = {s[: STEM[0]] for s in known}
-    found = [w for w in _WORD.findall((text or "").lower()) if w[: STEM[0]] in heads]
-    return Counter(w[:n] for w in found for n in range(STEM[0], min(len(w), STEM[1]) + 1) if w[:n] in known)
 
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Like ``split_words``, with each word once for a text."""
+    held, coded = [], []
+    for start in range(0, len(texts), BATCH):
+        text, word, words = split_words(texts[start : start + BATCH])
+        keys, _ = runs(text.astype(np.int64) * len(words) + word)
+        held.append((keys // len(words) + start).astype(np.int32))
+        coded.append(pa.DictionaryArray.from_arrays(pa.array((keys % len(words)).astype(np.int32)), words))
+    chunks = pa.chunked_array(coded).unify_dictionaries().chunks
+    return np.concatenate(held), np.concatenate([c.indices.to_numpy() for c in chunks]), chunks[0].dictionary
 
-def telling_stems(examples: list[tuple[int, frozenset[str]]], deviations: float = DEVIATIONS) -> list[str]:
-    """Stems that stand out among toxic examples: the usual ones, and rarer ones where no usual one explains the label.
 
-    Stems that merely recur in copies of one toxic text are as telling by numbers,
-    but neither usual nor needed, since such texts hold a usual one as well.
-    """
-    toxic, total = Counter(), Counter()
-    for label, words in examples:
-        total.update(words)
-        if label:
-            toxic.update(words)
-    share = sum(label for label, _ in examples) / max(1, len(examples))
-    over = lambda w: toxic[w] - total[w] * share
-    telling = [w for w in toxic if over(w) >= deviations * math.sqrt(total[w] * share * (1 - share)) and 2 * toxic[w] > total[w]]
-    telling.sort(key=lambda w: (total[w] * 2 - toxic[w] * 3, -len(w), w))
-    picked, unexplained = [], [words for label, words in examples if label]
-    for w in telling:
-        if any(w.startswith(p) or p.startswith(w) for p in picked):
-            continue
-        if toxic[w] >= USUAL * toxic[telling[0]] or sum(w in words for words in unexplained) >= NEEDED:
-            picked.append(w)
-            unexplained = [words for words in unexplained if w not in words]
-    return picked
+def beginnings(words: pa.Array, length: int) -> pa.Array:
+    """The first letters of each word; null for shorter words."""
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), pc.utf8_slice_codeunits(words, 0, length), None)
+
+
+def places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    """The place of each value ``among`` others, -1 for none."""
+    return pc.fill_null(pc.index_in(values, value_set=among, skip_nulls=True), -1).to_numpy()
+
+
+def surprise(toxic: np.ndarray, total: np.ndarray, all_toxic: float, everything: int) -> np.ndarray:
+    """Twice the log-likelihood ratio of terms that toxic examples hold more often than others; 0 for the rest."""
+
+    def fit(hits: np.ndarray, tries: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+        share = np.clip(share, 1e-12, 1 - 1e-12)
+        return hits * np.log(share) + (tries - hits) * np.log(1 - share)
+
+    share, inside, outside = all_toxic / everything, toxic / total, (all_toxic - toxic) / np.maximum(everything - total, 1)
+    rest = all_toxic - toxic, everything - total
+    gain = fit(toxic, total, inside) + fit(*rest, outside) - fit(toxic, total, share) - fit(*rest, share)
+    return np.where(inside > share, 2 * gain, 0.0)
+
+
+def telling_stems(text: np.ndarray, word: np.ndarray, words: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All stems that toxic examples hold so often that not one in all stems would by chance, and how surprising each is."""
+    stems, gains = [], []
+    for length in range(STEM[0], STEM[1] + 1):
+        coded = beginnings(words, length).dictionary_encode()
+        stem, count = pc.fill_null(coded.indices, -1).to_numpy()[word], max(1, len(coded.dictionary))
+        held, _ = runs(text[stem >= 0].astype(np.int64) * count + stem[stem >= 0])
+        total = np.bincount(held % count, minlength=count)[: len(coded.dictionary)]
+        hits = np.bincount(held % count, toxic[held // count], minlength=count)[: len(coded.dictionary)]
+        stems.append(coded.dictionary)
+        gains.append(surprise(hits, np.maximum(total, 1), toxic.sum(), len(toxic)))
+    found, gain = pa.concat_arrays(stems), np.concatenate(gains)
+    telling = gain >= max(1.0, 2 * math.log(max(1, len(found))))
+    return found.filter(pa.array(telling)), gain[telling]
 
 
 @dataclass
+class Terms:
+    """The terms of vectors: words first, then stems."""
+
+    words: pa.Array
+    stems: pa.Array
+
+    def __len__(self) -> int:
+        return len(self.words) + len(self.stems)
+
+    def __reduce__(self) -> tuple:
+        return Terms, (self.words, self.stems)
+
+    @functools.cached_property
+    def numbers(self) -> dict[str, int]:
+        return {w: i for i, w in enumerate(self.words.to_numpy(zero_copy_only=False).tolist())}
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's terms, by text and term, and how often it holds them."""
+        text, word, words = split_words(texts)
+        kinds = [np.array([self.numbers.get(w, -1) for w in words.to_numpy(zero_copy_only=False).tolist()], np.int64)]
+        if len(self.stems):
+            stems = [places(beginnings(words, n), self.stems) for n in range(STEM[0], STEM[1] + 1)]
+            kinds += [np.where(s >= 0, s + len(self.words), -1) for s in stems]
+        keys = []
+        for kind in kinds:
+            term = kind[word]
+            keys.append(text[term >= 0].astype(np.int64) * len(self) + term[term >= 0])
+        keys, counts = runs(np.concatenate(keys))
+        return keys // max(1, len(self)), keys % max(1, len(self)), counts
+
+
 class ExampleIndex:
-    """Distinct example vectors with their votes, searched block by block.
+    """Vectors of distinct examples with their votes, by term.
 
-    ``postings`` has, for each word and block, the vectors with the word and their
-    weights; ``peaks`` the largest weight of each word in each block.  A block whose
-    peaks can't beat the nearest examples found so far is never opened.
+    The weights of the ``COMMON`` terms most examples hold are rows of a matrix; those
+    of each other term are listed with the numbers of the examples that hold it.
     """
 
-    idf: dict[str, float]
-    base: float
-    toxic: np.ndarray
-    total: np.ndarray
-    names: list[int | None]
-    postings: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]] = field(default_factory=dict)
-    peaks: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        raw = {w: (1 + math.log(c)) * self.idf[w] for w, c in counts.items()}
-        length = math.sqrt(sum(x * x for x in raw.values()))
-        return {w: x / length for w, x in raw.items()}
-
-    def nearest(self, counts: dict[str, int], k: int = VOTES) -> list[tuple[float, int]]:
-        """The ``k`` vectors with the largest cosine, at equal cosine the first ones."""
-        query = self.vector(counts)
-        if not query:
-            return []
-        bound = sum(weight * self.peaks[w] for w, weight in query.items() if w in self.peaks) + np.zeros(-(-len(self.total) // BLOCK))
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(found) == k and bound[block] < -found[-1][0] - 1e-9:
-                break
-            cosine = np.zeros(BLOCK)
-            for w, weight in query.items():
-                if block in self.postings.get(w, ()):
-                    rows, weights = self.postings[w][block]
-                    cosine[rows] += weight * weights
-            hits = np.flatnonzero(cosine)
-            found = sorted([*found, *zip((-cosine[hits]).tolist(), (hits + block * BLOCK).tolist(), strict=True)])[:k]
-        return [(-c, i) for c, i in found]
-
-    def score(self, counts: dict[str, int]) -> tuple[float, list[tuple[int | None, float]]]:
+    def __init__(self, terms: Terms, weights: np.ndarray, texts: pa.Array, toxic: np.ndarray, names: np.ndarray):
+        self.terms, self.weights, self.toxic, self.names = terms, weights.astype(np.float32), toxic, names
+        example, term, weight = self.vectors(texts)
+        wordless = np.bincount(example, minlength=len(toxic)) == 0
+        self.base = float(toxic[wordless].mean()) if wordless.any() else 0.0
+        held = np.bincount(term, minlength=len(terms))
+        common = np.argsort(-held, kind="stable")[:COMMON]
+        self.row = np.full(len(terms), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(toxic)), np.float32)
+        often = self.row[term] >= 0
+        self.matrix[self.row[term[often]], example[often]] = weight[often]
+        order = np.argsort(term[~often], kind="stable")
+        self.examples, self.shares = example[~often][order].astype(np.int32), weight[~often][order]
+        self.ends = np.concatenate([[0], np.cumsum(np.where(self.row >= 0, 0, held))])
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' vectors of length 1 as numbers of texts, terms and weights."""
+        found = []
+        for start in range(0, len(texts), BATCH):
+            text, term, count = self.terms.count(texts[start : start + BATCH])
+            raw = (1 + np.log(count)) * self.weights[term]
+            length = np.sqrt(np.bincount(text, raw * raw))
+            found.append((text + start, term, (raw / length[text]).astype(np.float32)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))
+
+    def cosines(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For each text its cosine with every example."""
+        for start in range(0, len(texts), BATCH):
+            some = texts[start : start + BATCH]
+            text, term, weight = self.vectors(some)
+            often = self.row[term] >= 0
+            asked = np.zeros((len(some), len(self.matrix)), np.float32)
+            asked[text[often], self.row[term[often]]] = weight[often]
+            common = asked @ self.matrix
+            text, term, weight = text[~often], term[~often], weight[~often]
+            first, last = self.ends[term], self.ends[term + 1]
+            bounds = np.searchsorted(text, np.arange(len(some) + 1)).tolist()
+            for i, (a, b) in enumerate(itertools.pairwise(bounds)):
+                if a < b:
+                    lists = [slice(*ends) for ends in zip(first[a:b].tolist(), last[a:b].tolist(), strict=True)]
+                    shares = np.concatenate([self.shares[x] for x in lists]) * np.repeat(weight[a:b], last[a:b] - first[a:b])
+                    common[i] += np.bincount(np.concatenate([self.examples[x] for x in lists]), shares, minlength=len(self.toxic))
+                yield common[i]
+
+    def nearest(self, texts: pa.Array, k: int = VOTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples with the largest cosine over 0, at equal cosine the first ones, and these cosines."""
+        for cosine in self.cosines(texts):
+            near = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k]) if len(cosine) > k else np.arange(len(cosine))
+            near = near[cosine[near] > 0]
+            near = near[np.lexsort((near, -cosine[near]))][:k]
+            yield near, cosine[near]
+
+    def score(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple[int, float]]]]:
         """Probability of the toxic label and the examples it rests on, with their similarity."""
-        near = self.nearest(counts)
-        toxic = sum(c * self.toxic[i] for c, i in near) + PRIOR * self.base
-        total = sum(c * self.total[i] for c, i in near) + PRIOR
-        return float(min(1.0, toxic / total)), [(self.names[i], c) for c, i in near[:5]]
-
-
-def build_index(examples: list[tuple[int | None, int, dict[str, int]]], idf: dict[str, float]) -> ExampleIndex:
-    """Index of examples (id, label, counts of words); those with the same counts become one with all their votes."""
-    groups: dict[tuple, list[tuple[int | None, int]]] = defaultdict(list)
-    for name, label, counts in examples:
-        groups[tuple(sorted(counts.items()))].append((name, label))
-    without = groups.pop((), [])
-    base = sum(label for _, label in without) / len(without) if without else 0.0
-    order = sorted(groups)
-    votes = [groups[g] for g in order]
-    toxic, total = (np.array([f(v) for v in votes], float) for f in (lambda v: sum(label for _, label in v), len))
-    index = ExampleIndex(idf, base, toxic, total, [min((n for n, _ in v if n is not None), default=None) for v in votes])
-    cells: dict[str, dict[int, list[tuple[int, float]]]] = defaultdict(lambda: defaultdict(list))
-    for i, g in enumerate(order):
-        for w, weight in index.vector(dict(g)).items():
-            cells[w][i // BLOCK].append((i % BLOCK, weight))
-    for w, blocks in cells.items():
-        index.peaks[w] = np.zeros(-(-len(order) // BLOCK))
-        index.postings[w] = {}
-        for block, cell in blocks.items():
-            rows, weights = zip(*cell, strict=True)
-            index.postings[w][block] = np.array(rows), np.array(weights)
-            index.peaks[w][block] = max(weights)
-    return index
+        for near, cosine in self.nearest(texts):
+            toxic = (cosine @ self.toxic[near] + PRIOR * self.base) / (cosine.sum() + PRIOR)
+            yield float(min(1.0, toxic)), list(zip(self.names[near[:5]].tolist(), cosine[:5].tolist(), strict=True))
+
+
+def documents_with(terms: Terms, texts: DataFrame) -> np.ndarray:
+    """How many texts hold each term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(terms), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                held += np.bincount(terms.count(batch["text"][start : start + BATCH])[1], minlength=len(terms))
+        term = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(term), pa.array(held[term])], ["term", "n"])
+
+    found = texts.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(len(terms), np.int64)
+    held[found["term"].to_numpy()] = found["n"].to_numpy()
+    return held
 
 
 def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> ExampleIndex:
@@ -162,45 +234,29 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(EXAMPLES)
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text"))
     labelled = texts.join(F.broadcast(chosen), "id")  # at most EXAMPLES rows of two numbers
-    split = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
-    if not split.toxic or split.toxic == split.n:
-        return build_index([(None, int(bool(split.toxic)), {})] if split.n else [], {})
-
-    def begin(texts: pa.Array) -> pa.Array:
-        return pa.array([list(stems(set(_WORD.findall((t.as_py() or "").lower())))) for t in texts], pa.list_(pa.string()))
-
-    once = labelled.dropDuplicates(["label", "text"])  # copies of a text say nothing new about its words
-    split = once.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
-    share = split.toxic / split.n
-    seen = once.select("label", F.explode(F.arrow_udf(begin, "array<string>")("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    tied = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    top = frozenset(r.word for r in seen.filter(tied >= DEVIATIONS).collect())
-
-    def held(words: frozenset[str]) -> Column:
-        def count(texts: pa.Array) -> pa.Array:
-            return pa.array([list(count_stems(t.as_py(), words).items()) for t in texts], pa.map_(pa.string(), pa.int32()))
-
-        return F.arrow_udf(count, "map<string, int>")("text")
-
-    examples = [(r.id, r.label, r.words, r.text) for r in labelled.select("id", "label", held(top).alias("words"), F.md5("text").alias("text")).collect()]
-    picked = frozenset(telling_stems([(y, frozenset(w)) for (y, _), w in {(y, text): w for _, y, w, text in examples}.items()]))
-    frequency = texts.select(F.explode(F.map_keys(held(picked)))).groupBy("col").count().collect()
-    documents = docs.count()
-    idf = {r.col: math.log((1 + documents) / (1 + r["count"])) + 1 for r in frequency}
-    return build_index([(i, y, {w: c for w, c in words.items() if w in picked}) for i, y, words, _ in examples], idf)
+    same = labelled.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.min("id").alias("id"), F.avg("label").alias("toxic"))
+    examples = same.toArrow().sort_by("id").combine_chunks()
+    contents = pa.concat_arrays([pa.array([], pa.string()), *(c.cast(pa.string()) for c in examples["text"].chunks)])
+    toxic, names = examples["toxic"].to_numpy(), examples["id"].to_numpy()
+    if not len(contents):
+        contents, toxic, names = pa.array([""]), np.zeros(1), np.zeros(1, np.int64)
+    where, word, words = distinct_words(contents)
+    stems, gains = telling_stems(where, word, words, toxic) if 0 < toxic.sum() < len(toxic) else (pa.array([], pa.string()), np.zeros(0))
+    terms = Terms(words.filter(pc.not_equal(words, "")), stems)
+    del where, word, words
+    idf = np.log((1 + docs.count()) / (1 + documents_with(terms, texts))) + 1
+    return ExampleIndex(terms, idf * np.concatenate([np.ones(len(terms.words)), gains]), contents, toxic, names)
 
 
 def toxicity(index: ExampleIndex, text: Column) -> Column:
     """The struct ``score, evidence`` of a text; ``evidence`` names the nearest examples and how similar they are."""
-    known = frozenset(index.idf)
 
     def rate(texts: pa.Array) -> pa.Array:
-        held = [tuple(sorted(count_stems(t.as_py(), known).items())) for t in texts]
-        scores = {counts: index.score(dict(counts)) for counts in set(held)}
-        found = [scores[counts] for counts in held]
+        distinct = pc.fill_null(texts, "").dictionary_encode()
+        found = list(index.score(distinct.dictionary))
         kind = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64())]))
         evidence = pa.array([[{"example": n, "similarity": c} for n, c in near] for _, near in found], kind)
-        return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), evidence], ["score", "evidence"])
+        return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), evidence], ["score", "evidence"]).take(distinct.indices)
 
     return F.arrow_udf(rate, "struct<score: double, evidence: array<struct<example: bigint, similarity: double>>>")(text)
 
