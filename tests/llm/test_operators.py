@@ -193,6 +193,15 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert len(near & true) >= 0.9 * len(true) and {r.query_id for r in found} == set(range(0, 1500, 100))
 
 
+def test_queries_in_thin_parts_go_on(spark):
+    rng = np.random.default_rng(11)
+    centres, sizes = 100 * rng.normal(size=(40, 8)), [60] * 20 + [3] * 20
+    vectors = np.concatenate([c + rng.normal(size=(n, 8)) for c, n in zip(centres, sizes, strict=True)])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(spark, rows, rows.filter("vec_id % 20 = 0 OR vec_id >= 1200"), k=50, recall=0.3).groupBy("query_id").count().collect()
+    assert {r["count"] for r in found} == {50} and len(found) == 120
+
+
 def test_preference_examples(spark):
     """Chat turns are made up for the test."""
     said = [("user", "Hi"), ("assistant", "Hello"), ("user", "Why?")]

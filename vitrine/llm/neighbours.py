@@ -6,7 +6,8 @@ vector in which parts its neighbours lie.  It assigns every vector to its most
 probable part, and each query is compared, in full precision, with the vectors
 of several most probable parts.  How many those are is measured on sampled vectors
 that the classifier has not seen: as many as hold the wanted share of their
-neighbours, so few where vectors cluster and many where they hardly do.
+neighbours, so few where vectors cluster and many where they hardly do.  A query whose
+parts hold too few candidates goes on to its next most probable ones.
 
 Parts are searched in blocks of bounded size, so a vector that a third of all
 rows share fills no task.  Sample, graph and classifier don't grow with the table.
@@ -132,9 +133,15 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def route(router: Router, vector: Column, count: int) -> Column:
+def route(router: Router, vector: Column, count: int, sizes: np.ndarray | None = None, least: int = 0) -> Column:
+    """The ``count`` most probable parts of each vector, and more until their ``sizes`` add up to ``least``."""
+
     def parts(vectors: pa.Array) -> pa.Array:
-        return pa.array(router.probable(matrix(vectors), count).tolist() if len(vectors) else [], pa.list_(pa.int32()))
+        if sizes is None or not len(vectors):
+            return pa.array(router.probable(matrix(vectors), count).tolist() if len(vectors) else [], pa.list_(pa.int32()))
+        order = router.probable(matrix(vectors), len(sizes))
+        needed = np.maximum(count, (np.cumsum(sizes[order], axis=1) < least).sum(1) + 1)
+        return pa.array([p[:n].tolist() for p, n in zip(order, needed.tolist(), strict=True)], pa.list_(pa.int32()))
 
     return F.arrow_udf(parts, "array<int>")(vector)
 
@@ -183,7 +190,10 @@ def nearest(
     probes = enough_probes(router, seen, fresh, recall) if parts > 1 else 1
 
     placed = materialize(spark, index.withColumn("part", route(router, F.col("vector"), 1)[0]), "vectors")
-    wanted = materialize(spark, asked.withColumn("part", F.explode(route(router, F.col("vector"), probes))), "queries")
+    sizes = np.zeros(parts, np.int64)
+    for r in placed.groupBy("id").agg(F.min("part").alias("part")).groupBy("part").count().collect():  # an id counts once
+        sizes[r.part] = r["count"]
+    wanted = materialize(spark, asked.withColumn("part", F.explode(route(router, F.col("vector"), probes, sizes, k + 1))), "queries")
     # One row for each part, so the broadcasts have a fixed size.
     blocks = F.broadcast(placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     rounds = F.broadcast(wanted.groupBy("part").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("rounds")))
