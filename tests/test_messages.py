@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from vitrine.plans import connectors, messages, quality, streams
+from vitrine.sources import csv
 from vitrine.sources import messages as M
 from vitrine.spec import PRODUCT
 
@@ -93,3 +94,14 @@ def test_key_checks_set_rows_aside(spark, root, tmp_path):
     fk = quality.foreign_key_check(spark, root, out_dir=str(tmp_path / "fk"))
     orphans = spark.read.parquet(str(tmp_path / "fk" / "set_aside"))
     assert orphans.count() == fk.filter("NOT (brand_ok AND shop_ok AND date_ok)").count()
+
+
+def test_snapshots_in_many_files(spark, sf001, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        connectors.write_snapshots(spark, sf001, str(tmp_path), single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "product").glob("part-*"))) > 1
+    loaded, (stored, entity) = csv.read_snapshot(spark, str(tmp_path / "product"), PRODUCT), connectors.stored_entities(spark, sf001)["product"]
+    assert loaded.count() == stored.count() and loaded.exceptAll(stored.select(*loaded.columns)).count() == 0
