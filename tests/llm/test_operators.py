@@ -52,6 +52,16 @@ def test_best_fit_decreasing():
             assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))] and sum(n for _, n in own) <= 100
 
 
+def test_packing_does_not_depend_on_batches(spark):
+    size, lengths = "spark.sql.execution.arrow.maxRecordsPerBatch", spark.range(0, 9000, 1, 2).select((F.pmod(F.xxhash64("id"), F.lit(100)) + 1).alias("length"))
+    before, packed = spark.conf.get(size), []
+    for rows in (7, 5000):
+        spark.conf.set(size, rows)
+        packed.append([tuple(r.p) for r in lengths.select(packing.place(F.col("length"), 100).alias("p")).collect()])
+    spark.conf.set(size, before)
+    assert packed[0] == packed[1] and len(packed[0]) == 9000
+
+
 def test_packed_pieces_rebuild_the_documents(spark):
     texts, encoder = ODD + words(random.Random(3), 30), packing.LibraryEncoder(read_vocabulary())
     rows = packing.pack(documents(spark, texts), read_vocabulary(), capacity=32).orderBy("start").collect()

@@ -6,9 +6,9 @@ piece first, each into the open sequence with the least room that still holds
 it.  A segment tree over the amounts of free room finds that sequence in
 O(log capacity).
 
-Each partition packs its own pieces, a batch of about a thousand at a time, so no
-row is shuffled and memory is bounded, however many documents there are; only
-the last sequences of each batch can stay half empty.
+Each partition packs its own pieces, a window of ``WINDOW`` at a time, so no row is
+shuffled and memory is bounded, however many documents there are; only the last
+sequences of each window can stay half empty.
 
 Results for odd input: a null or empty text is one piece that holds the end
 token alone; repeated rows are packed once for each row; extra columns are
@@ -37,6 +37,8 @@ CAPACITY = 2048
 END = 1
 #: Words that the library gets in one call, which takes a few hundred bytes for each.
 AT_ONCE = 2_000
+#: Pieces that are packed together, in whatever batches they arrive.
+WINDOW = 8_192
 
 
 class LibraryEncoder(TextEncoder):
@@ -145,15 +147,28 @@ def pieces(docs: DataFrame, vocabulary: str, text: str = "text", capacity: int =
     return cuts.select("doc", F.inline("cuts"))
 
 
+def windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[int, np.ndarray]]:
+    """A partition's number with the lengths of its next ``WINDOW`` pieces, or of those that are left."""
+    partition, waiting = 0, np.empty(0, np.int64)
+    for partitions, lengths in batches:
+        partition = partitions[0].as_py() if len(partitions) else partition
+        waiting = np.concatenate([waiting, lengths.to_numpy(zero_copy_only=False)])
+        while len(waiting) >= WINDOW:
+            yield partition, waiting[:WINDOW]
+            waiting = waiting[WINDOW:]
+    if len(waiting):
+        yield partition, waiting
+
+
 def place(length: Column, capacity: int = CAPACITY) -> Column:
     """Where each piece goes: the struct ``sequence_id, offset``, unique over all partitions."""
 
     @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
     def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         opened = 0
-        for partition, lengths in batches:
-            places, offsets, used = best_fit_decreasing(lengths.to_numpy(zero_copy_only=False), capacity)
-            first = (partition[0].as_py() << 33) + opened if len(partition) else 0
+        for partition, lengths in windows(batches):
+            places, offsets, used = best_fit_decreasing(lengths, capacity)
+            first = (partition << 33) + opened
             opened += used
             yield pa.StructArray.from_arrays([pa.array(places + first), pa.array(offsets)], ["sequence_id", "offset"])
 
