@@ -146,6 +146,18 @@ def test_personal_data_patterns():
         assert personal.emails(text) == [m.span() for m in pattern.finditer(text)]
 
 
+def test_short_secrets_and_rests_of_runs():
+    """Credentials are made up for the test."""
+    rng = random.Random(12)
+    mixed = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=n))
+    shape = lambda values: secrets.infer([v.translate(secrets._TABLE) for v in values])
+    formats = secrets.Formats(shape([mixed(rng.randint(8, 40)) for _ in range(500)]), shape([w for t in words(rng, 60) for w in t.replace(" ", "").split()]))
+    rest, short = "k7Qz9XvT2mLp4RwB8nYc6HdJ3sGf5KtA1eUq0ZxV", "q7Zt2XvB9k"
+    text = f"AKIA{'Q7' * 8}/{rest} and {short} follow surroundings"
+    found = secrets.scan(formats, text)
+    assert [text[s.start : s.end].strip("/") for s in found if s.kind == "format"] == [rest, short]
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Insults are stand-ins made up for the test."""
     rng, bad = random.Random(8), ["grumblo", "snarfix", "blortan"]

@@ -4,7 +4,8 @@ Patterns find assignments such as ``token = ...``, access keys and long hex
 digests.  The credentials that they find in the corpus, and ordinary long words
 beside them, teach two probabilistic automata.  Every other long run of credential
 characters is then scored by how much likelier the first automaton is to write it;
-likely ones are found as kind ``format``.
+likely ones are found as kind ``format``.  Of a run that a pattern covers in part, the
+rest is scored.
 
 Results for odd input: a null or empty text has no spans; where a corpus holds no
 credentials there is no format to learn and only the patterns apply; other columns
@@ -32,11 +33,13 @@ EXAMPLES = 1_500
 EXAMPLE_LENGTH = 200
 #: Bits for each character by which a credential must be the likelier reading.
 MARGIN = 0.75
+#: Characters of the shortest credential.
+SHORTEST = 8
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
 _WORD = re.compile(r"[^\W_]{8,}")
 #: Characters count by class, so that a format shows and not a single value.
 _CLASSES = {**dict.fromkeys("0123456789", "9"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "g"), **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "G")}
@@ -87,17 +90,27 @@ def learn_formats(spark: SparkSession, text: Column, docs: DataFrame) -> Formats
     return Formats(infer(secrets), infer(words)) if secrets and words else None
 
 
-def find_secrets(formats: Formats | None, text: Column) -> Column:
-    """The spans of secrets in each text."""
+def uncovered(spans: list[Span], start: int, end: int) -> list[tuple[int, int]]:
+    """The parts from ``start`` up to ``end`` outside of all spans that are long enough for a credential."""
+    parts = []
+    for s in sorted(s for s in spans if start < s.end and s.start < end):
+        parts.append((start, s.start))
+        start = max(start, s.end)
+    return [(a, b) for a, b in [*parts, (start, end)] if b - a >= SHORTEST]
+
 
-    def find(text: str) -> list[Span]:
-        spans = [s for s, _ in known_secrets(text)]
-        if formats:
-            runs = [m for m in _RUN.finditer(text) if not overlaps(spans, *m.span()) and formats.margin(m[0]) >= MARGIN]
-            spans += [Span(m.start(), m.end(), "format", False) for m in runs]
-        return spans
+def scan(formats: Formats | None, text: str) -> list[Span]:
+    """The secrets of one text."""
+    spans = [s for s, _ in known_secrets(text)]
+    if formats:
+        runs = [part for m in _RUN.finditer(text) for part in uncovered(spans, *m.span())]
+        spans += [Span(a, b, "format", False) for a, b in runs if formats.margin(text[a:b]) >= MARGIN]
+    return spans
 
-    return find_spans(find, KINDS, text)
+
+def find_secrets(formats: Formats | None, text: Column) -> Column:
+    """The spans of secrets in each text."""
+    return find_spans(lambda text: scan(formats, text), KINDS, text)
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
