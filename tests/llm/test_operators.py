@@ -64,14 +64,21 @@ def test_packing_does_not_depend_on_batches(spark):
 
 def test_packed_pieces_rebuild_the_documents(spark):
     texts, encoder = ODD + words(random.Random(3), 30), packing.LibraryEncoder(read_vocabulary())
-    rows = packing.pack(documents(spark, texts), read_vocabulary(), capacity=32).orderBy("start").collect()
+    packed = packing.pack(documents(spark, texts).withColumn("row", F.monotonically_increasing_id()), read_vocabulary(), capacity=32)
+    assert "text" not in packed.select("doc.*").columns
     joined = {}
-    for r in rows:
-        joined[r.doc.text, r.doc.doc_id] = joined.get((r.doc.text, r.doc.doc_id), b"") + bytes(r.ids)
+    for r in packed.orderBy("start").collect():
+        joined[r.doc.row] = joined.get(r.doc.row, b"") + bytes(r.ids)
     assert sorted(joined.values()) == sorted(ids.tobytes() + b"\1\0\0\0" for ids in encoder.encode(texts))
     assert packing.pack(documents(spark, []), read_vocabulary()).count() == 0
 
 
+def test_texts_are_encoded_once(spark):
+    packed = packing.pack(documents(spark, ["some words"]), read_vocabulary())
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cut(text") == 1, plan
+
+
 @pytest.mark.parametrize("digest", [copies.sha256, lambda text: F.length(text).cast("string")])
 def test_exact_copies(spark, digest):
     """Also with a digest that many texts share, where only the texts themselves tell them apart."""

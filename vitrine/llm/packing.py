@@ -12,7 +12,7 @@ sequences of each window can stay half empty.
 
 Results for odd input: a null or empty text is one piece that holds the end
 token alone; repeated rows are packed once for each row; extra columns are
-carried in the column ``doc``, where their names can't clash; an empty table
+carried in the column ``doc``, where their names can't clash, but for the text itself; an empty table
 packs to an empty result.  A piece's place depends on the order of the rows in
 a partition, which a scan keeps when a lost task runs again.
 """
@@ -122,7 +122,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def pieces(docs: DataFrame, vocabulary: str, text: str = "text", capacity: int = CAPACITY) -> DataFrame:
     """The documents as pieces of at most ``capacity`` tokens, all but each document's last one full.
 
-    ``doc`` holds the row, ``start`` the number of its ids before the piece,
+    ``doc`` holds the row without its text, ``start`` the number of its ids before the piece,
     ``ids`` the piece's ids as unsigned 32-bit little-endian integers, ``length``
     their number and ``doc_tokens`` that of the whole document.
     """
@@ -143,8 +143,8 @@ def pieces(docs: DataFrame, vocabulary: str, text: str = "text", capacity: int =
         fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(chunks, pa.binary()), pa.array(totals, pa.int64())]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids", "doc_tokens"]))
 
-    cuts = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), cut(docs[text]).alias("cuts"))
-    return cuts.select("doc", F.inline("cuts"))
+    # Within one select, Spark adds no filter on the pieces, which would run the encoder a second time.
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text]).alias("doc"), F.inline(cut(docs[text])))
 
 
 def windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[int, np.ndarray]]:
