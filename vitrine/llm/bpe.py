@@ -30,6 +30,9 @@ from vitrine.tables import read
 class BytePairCodec(TextEncoder):
     """Encodes texts to ids and decodes ids to text under one vocabulary."""
 
+    #: Merging a word takes longer here than in the library, so more of them are worth the memory.
+    kept_words = 600_000
+
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
         model = self.spec["model"]

@@ -58,6 +58,8 @@ class TextEncoder:
     A batch's texts are cut at white space and each different piece is encoded once.
     """
 
+    kept_words = KEPT_WORDS
+
     def __init__(self, vocabulary: str):
         self.spec = json.loads(vocabulary)
         self.specials = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
@@ -101,7 +103,7 @@ class TextEncoder:
         word_ends = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
         line_ends = np.array([i for i, w in enumerate(found) if w == "\n"], np.int64)
         ends, raw = 4 * word_ends[line_ends - np.arange(len(line_ends))], ids.tobytes()
-        room = KEPT_WORDS - len(self.known)
+        room = self.kept_words - len(self.known)
         self.known.update(zip(fresh, [raw[a:b] for a, b in itertools.pairwise([0, *ends.tolist()])], strict=True))
         packed = list(map(self.known.__getitem__, pieces))
         for i, piece in enumerate(fresh):
