@@ -458,9 +458,10 @@ def constrained_append(root):
         d = decode_value(m["value"], PRODUCT_WIRE)
         if d is None:
             continue
-        pid, name, bid, _, _, _, _, _, rc, qs, sid, did = d
+        pid, name, bid, _, _, _, dp, rt, rc, qs, sid, did = d
         ok = (pid is not None and name is not None and bid is not None and len(name) <= 250
               and (rc is None or -32768 <= rc <= 32767) and (qs is None or -32768 <= qs <= 32767)
+              and abs(pid) < 10**15 and abs(bid) < 10**10 and len(dp or "") <= 10 and len(rt or "") <= 10
               and bid in brands and (sid is None or sid in shops) and (did is None or 1 <= did <= 3103))
         if ok:
             valid.append(((m["timestamp"], m["partition"], m["offset"]), d))

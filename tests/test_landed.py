@@ -106,3 +106,9 @@ def test_days_do_not_depend_on_session_time_zone(spark, root):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert keys == sorted((r[0], r[2], r[3]) for r in brute.date_key_lookup(root))
     assert runs == sorted(brute.resume_listing_crawl(root))
+
+
+def test_bodies_are_parsed_once(spark, root):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    for job in (extract.detail_scan, extract.seller_scan, extract.listing_scan, extract.latest_detail_per_product, extract.product_projection):
+        assert plan(job(spark, root)).count("from_json") == 1, job.__name__

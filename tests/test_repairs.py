@@ -14,7 +14,7 @@ from vitrine.streaming.loaders import Warehouse, load_batch, retry_orphans
 
 # Payloads made up for the test; the broken ones are broken on purpose.
 OBJECTS = ['{"a": 1}', "{}", '{"a": NaN}', ' {"a": {"b": [1, 2]}} ']
-OTHERS = ["", "  ", "null", "[]", "5", '"x"', '{"a": 1} junk', "{'a': 1}", '{"a": 1', None]
+OTHERS = ["", "  ", "null", "[]", "5", '"x"', '{"a": 1} junk', "{'a': 1}", '{"a": 1}] junk', '{"a": 1}, {"a": 2}', '{"a": 1', None]
 
 
 def test_only_whole_json_objects_parse(spark):

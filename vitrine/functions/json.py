@@ -33,15 +33,17 @@ def parse_object(text: Column | str, fields: list[str]) -> Column:
 
     The corrupt-text field is null only if the text is exactly one JSON object.
     Spark alone takes blank text for an object without fields and ignores what
-    follows an object; as the only element of an array it has to be complete.
+    follows an object; between an opening bracket and a last element of our own, it
+    has to be complete and alone.
     """
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in fields]))
+    end = "_end"
+    schema = T.ArrayType(T.StructType([*[T.StructField(f, T.VariantType()) for f in fields], T.StructField(end, T.IntegerType())]))
     text = _col(text)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{end}":1}}]')), schema, {"allowSingleQuotes": "false"})
 
     def only(found: Column) -> Column:
-        first = F.get(found, F.lit(0))
-        good = F.coalesce((F.size(found) == 1) & first.isNotNull(), F.lit(False))
+        first, last = F.get(found, F.lit(0)), F.get(found, F.lit(1))
+        good = F.coalesce((F.size(found) == 2) & first.isNotNull() & (last.getField(end) == 1), F.lit(False))
         corrupt = F.when(~good, F.lit("not one JSON object")).alias(CORRUPT)
         return F.struct(*[F.when(good, first.getField(f)).alias(f) for f in fields], corrupt)
 
@@ -49,6 +51,15 @@ def parse_object(text: Column | str, fields: list[str]) -> Column:
     return F.get(F.transform(F.array(parsed), only), F.lit(0))
 
 
+def parsed_objects(text: Column | str, fields: list[str]) -> Column:
+    """A generator: the fields of a text that is a JSON object, and no row for any other text.
+
+    Filters on the fields stay above the generator.  On a plain column, Spark would push
+    them below and parse the text a second time there.
+    """
+    return F.explode(F.filter(F.array(parse_object(text, fields)), lambda p: p.getField(CORRUPT).isNull()))
+
+
 def parsed_ok(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is a JSON object: not null and not set aside as corrupt."""
     return _col(text).isNotNull() & parsed.getField(CORRUPT).isNull()

@@ -147,8 +147,12 @@ def distinct_seller_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_details(detail: DataFrame) -> DataFrame:
     """The latest usable detail per product, whatever the product's fetch count (partial aggregate)."""
-    d = R.usable_details(detail)
-    return dedup.latest_per_key(d, "productid", ["fetched_at", "fetch_id"], DETAIL_VALUES)
+    return latest_of(R.usable_details(detail))
+
+
+def latest_of(details: DataFrame) -> DataFrame:
+    """The latest of parsed details per product."""
+    return dedup.latest_per_key(details, "productid", ["fetched_at", "fetch_id"], DETAIL_VALUES)
 
 
 def latest_detail_per_product(spark: SparkSession, root: str) -> DataFrame:
@@ -239,14 +243,14 @@ def calendar_dimension(spark: SparkSession, as_of: dt.date, start: dt.date = CAL
 
 
 def star_tables(listing: DataFrame, detail: DataFrame, seller: DataFrame, as_of: dt.date,
-                items: DataFrame | None = None, latest: DataFrame | None = None) -> dict[str, DataFrame]:
+                items: DataFrame | None = None, details: DataFrame | None = None) -> dict[str, DataFrame]:
     """The product, brand, shop and set-aside item tables from landed responses.
 
-    ``items`` (listed products) and ``latest`` (latest usable detail per
-    product) may be passed in already computed.
+    ``items`` (listed products) and ``details`` (usable details) may be passed in already parsed.
     """
     items = items if items is not None else R.listing_products(listing, dedup=False)
-    latest = latest if latest is not None else latest_details(detail)
+    details = details if details is not None else R.usable_details(detail)
+    latest = latest_of(details)
     enriched = items.join(
         latest.select("productid", "fetched_at", "day_ago_created", "brand_id").withColumnRenamed(
             "fetched_at", "detail_fetched_at"
@@ -268,7 +272,7 @@ def star_tables(listing: DataFrame, detail: DataFrame, seller: DataFrame, as_of:
     brand = chosen.filter(F.col("brand_id").isNotNull()).select(
         F.col("brand_id").alias("brandid"), "brand_name"
     ).distinct()
-    shop = joins.referenced_shops(latest_profiles(seller), R.usable_details(detail))
+    shop = joins.referenced_shops(latest_profiles(seller), details)
     return {"product": product, "brand": brand, "shop": shop, "set_aside": set_aside}
 
 
@@ -283,18 +287,18 @@ def build_star_schema(spark: SparkSession, root: str, as_of: str | dt.date = DEF
     """
     as_of = parse_day(as_of)
     out = out_dir or new_work_dir(spark, "star")
-    # Parsed items and the latest detail per product feed several tables; parse each payload once.
+    # Parsed items and details feed several tables; parse each payload once.
     items = R.listing_products(_listing(spark, root), dedup=False).persist()
-    latest = latest_details(_detail(spark, root)).persist()
+    details = R.usable_details(_detail(spark, root)).select("fetch_id", "productid", "fetched_at", *DETAIL_VALUES).persist()
     try:
         t = star_tables(_listing(spark, root), _detail(spark, root), _seller(spark, root), as_of,
-                        items=items, latest=latest)
+                        items=items, details=details)
         t["calendar"] = calendar_dimension(spark, as_of)
         for name in ("brand", "shop", "calendar", "set_aside", "product"):
             t[name].write.mode("overwrite").parquet(f"{out}/{name}")
     finally:
         items.unpersist()
-        latest.unpersist()
+        details.unpersist()
     return spark.read.parquet(f"{out}/product")
 
 

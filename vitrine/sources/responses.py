@@ -23,9 +23,29 @@ def _dedup(df: DataFrame, dedup: bool, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys) if dedup else df
 
 
+def answered(fetches: DataFrame, fields: list[str]) -> DataFrame:
+    """Fetches answered with status 200 and a JSON object, whose ``fields`` are in the struct ``_p``."""
+    good = fetches.filter((F.col("status") == 200) & F.col("body").isNotNull())
+    kept = [c for c in fetches.columns if c not in ("status", "body")]
+    return good.select(*kept, J.parsed_objects("body", fields).alias("_p"))
+
+
 # ---------------------------------------------------------------- listing pages
 
 
+def page_fields() -> list[Column]:
+    return [
+        J.whole_number(J.field(F.col("_p.paging"), "$.last_page"), "int").alias("last_page"),
+        F.try_variant_get(F.col("_p.data"), "$", "array<variant>").alias("items"),
+    ]
+
+
+def usable_pages(listing: DataFrame) -> DataFrame:
+    """Listing pages that hold items: answered, with an integer ``last_page`` not below their own number."""
+    pages = answered(listing, ["paging", "data"]).select("fetch_id", "category_id", "page", "fetched_at", *page_fields())
+    return pages.filter(F.col("items").isNotNull() & (F.col("page") <= F.col("last_page")))
+
+
 def listing_pages(listing: DataFrame) -> DataFrame:
     """One row per listing fetch with its parsed paging and item array.
 
@@ -45,8 +65,7 @@ def listing_pages(listing: DataFrame) -> DataFrame:
             ((F.col("status") == 200) & ~F.col("_no_body") & F.col("_p").getField(J.CORRUPT).isNull()).alias(
                 "parsed_ok"
             ),
-            J.whole_number(J.field(F.col("_p.paging"), "$.last_page"), "int").alias("last_page"),
-            F.try_variant_get(F.col("_p.data"), "$", "array<variant>").alias("items"),
+            *page_fields(),
         )
         .withColumn(
             "usable",
@@ -64,8 +83,7 @@ def listing_items(listing: DataFrame, dedup: bool = True) -> DataFrame:
     Columns: fetch_id, category_id, page, pos (0-based index in ``data``),
     fetched_at, item (variant).  ``(fetch_id, pos)`` is the arrival order.
     """
-    pages = listing_pages(listing).filter("usable").select("fetch_id", "category_id", "page", "fetched_at", "items")
-    pages = _dedup(pages, dedup, ["fetch_id"])
+    pages = _dedup(usable_pages(listing), dedup, ["fetch_id"])
     return (
         pages.select("fetch_id", "category_id", "page", "fetched_at", F.posexplode("items").alias("pos", "item"))
         .filter(J.is_object(F.col("item")))
@@ -111,24 +129,33 @@ def listing_products(listing: DataFrame, dedup: bool = True) -> DataFrame:
 # ---------------------------------------------------------------- product details
 
 
+DETAIL_FIELDS = ["day_ago_created", "brand", "current_seller"]
+
+
+def detail_values() -> list[Column]:
+    return [
+        J.whole_number(F.col("_p.day_ago_created"), "int").alias("day_ago_created"),
+        J.is_object(F.col("_p.brand")).alias("has_brand"),
+        J.whole_number(J.field(F.col("_p.brand"), "$.id"), "bigint").alias("brand_id"),
+        J.text(J.field(F.col("_p.brand"), "$.name")).alias("brand_name"),
+        J.is_object(F.col("_p.current_seller")).alias("has_seller"),
+        J.whole_number(J.field(F.col("_p.current_seller"), "$.id"), "bigint").alias("seller_id"),
+    ]
+
+
 def detail_fetches(detail: DataFrame, dedup: bool = False) -> DataFrame:
     """Every detail fetch with its typed fields and a ``usable`` flag.
 
     ``usable`` is status 200 with a body that parses as a JSON object.  Brand
     and seller fields are null when the nested object is null or missing.
     """
-    parsed = J.parse_object("body", ["day_ago_created", "brand", "current_seller"])
+    parsed = J.parse_object("body", DETAIL_FIELDS)
     out = detail.select(
         "fetch_id", "productid", "status", "fetched_at", F.col("body").isNull().alias("_no_body"), parsed.alias("_p")
     ).select(
         "fetch_id", "productid", "status", "fetched_at",
         ((F.col("status") == 200) & ~F.col("_no_body") & F.col("_p").getField(J.CORRUPT).isNull()).alias("usable"),
-        J.whole_number(F.col("_p.day_ago_created"), "int").alias("day_ago_created"),
-        J.is_object(F.col("_p.brand")).alias("has_brand"),
-        J.whole_number(J.field(F.col("_p.brand"), "$.id"), "bigint").alias("brand_id"),
-        J.text(J.field(F.col("_p.brand"), "$.name")).alias("brand_name"),
-        J.is_object(F.col("_p.current_seller")).alias("has_seller"),
-        J.whole_number(J.field(F.col("_p.current_seller"), "$.id"), "bigint").alias("seller_id"),
+        *detail_values(),
         # Presence checks used by payload validation.
         J.present(J.field(F.col("_p.brand"), "$.id")).alias("brand_id_present"),
         J.present(F.col("_p.day_ago_created")).alias("day_ago_created_present"),
@@ -137,12 +164,27 @@ def detail_fetches(detail: DataFrame, dedup: bool = False) -> DataFrame:
 
 
 def usable_details(detail: DataFrame, dedup: bool = False) -> DataFrame:
-    return detail_fetches(detail, dedup).filter("usable")
+    """The fetches with a JSON object, with their typed fields; each body is parsed once."""
+    return _dedup(answered(detail, DETAIL_FIELDS).select("fetch_id", "productid", "fetched_at", *detail_values()), dedup, ["fetch_id"])
 
 
 # ---------------------------------------------------------------- seller profiles
 
 
+def profile_values() -> list[Column]:
+    def s(path: str) -> Column:
+        return J.field(F.col("_s"), path)
+
+    return [
+        J.text(s("$.name")).alias("name"),
+        J.exact_decimal(s("$.avg_rating_point"), 8, 4).alias("avg_rating_point"),
+        J.whole_number(s("$.days_since_joined"), "int").alias("days_since_joined"),
+        J.whole_number(s("$.review_count"), "int").alias("review_count"),
+        J.whole_number(s("$.total_follower"), "int").alias("total_follower"),
+        J.boolean(s("$.is_official")).alias("is_official"),
+    ]
+
+
 def seller_fetches(seller: DataFrame, dedup: bool = False) -> DataFrame:
     """Every seller-profile fetch with typed profile fields and a ``usable`` flag.
 
@@ -150,10 +192,6 @@ def seller_fetches(seller: DataFrame, dedup: bool = False) -> DataFrame:
     object.  ``shopid`` is the requested id, not a payload field.
     """
     parsed = J.parse_object("body", ["data"])
-
-    def s(path: str) -> Column:
-        return J.field(F.col("_s"), path)
-
     out = (
         seller.select(
             "fetch_id", "shopid", "status", "fetched_at", F.col("body").isNull().alias("_no_body"), parsed.alias("_p")
@@ -168,19 +206,16 @@ def seller_fetches(seller: DataFrame, dedup: bool = False) -> DataFrame:
         .select(
             "fetch_id", "shopid", "status", "fetched_at", "parsed_ok",
             (F.col("parsed_ok") & J.is_object(F.col("_s"))).alias("usable"),
-            J.text(s("$.name")).alias("name"),
-            J.exact_decimal(s("$.avg_rating_point"), 8, 4).alias("avg_rating_point"),
-            J.whole_number(s("$.days_since_joined"), "int").alias("days_since_joined"),
-            J.whole_number(s("$.review_count"), "int").alias("review_count"),
-            J.whole_number(s("$.total_follower"), "int").alias("total_follower"),
-            J.boolean(s("$.is_official")).alias("is_official"),
+            *profile_values(),
         )
     )
     return _dedup(out, dedup, ["fetch_id"])
 
 
 def usable_sellers(seller: DataFrame, dedup: bool = False) -> DataFrame:
-    return seller_fetches(seller, dedup).filter("usable")
+    """The fetches with a profile, with its typed fields; each body is parsed once."""
+    found = answered(seller, ["data"]).select("fetch_id", "shopid", "fetched_at", J.field(F.col("_p.data"), "$.seller").alias("_s"))
+    return _dedup(found.filter(J.is_object(F.col("_s"))).select("fetch_id", "shopid", "fetched_at", *profile_values()), dedup, ["fetch_id"])
 
 
 # ---------------------------------------------------------------- validation
