@@ -242,3 +242,27 @@ def test_preference_examples(spark):
         assert [found[1][side][s.start : s.end] for s in found[1][side + "_mask"]] == [end]
     assert (found[2].shared_turns, found[2].chosen, found[2].rejected) == (1, "", "")
     assert (found[3].prompt, found[3].rejected) == ("", "") and found[3].chosen.endswith("alone\n")
+
+
+def test_nearest_examples_without_looking_everywhere(spark):
+    """Texts in several made-up languages; brute force compares with every example."""
+    rng = random.Random(13)
+    tongues = [["".join(rng.choices("bcdfghklmnprstvaeiou", k=6)) for _ in range(60)] for _ in range(8)]
+    say = lambda tongue: " ".join(rng.choices(tongue, k=rng.randint(5, 40)))
+    contents, asked = pa.array([say(tongues[i % 8]) for i in range(1600)]), pa.array([say(tongues[i % 8]) for i in range(40)] + ["", "unknown"])
+    words = [w for tongue in tongues for w in tongue]
+    terms = toxicity.Terms(np.unique(toxicity.hashed(pa.array(words))), pa.array([], pa.string()))
+    index = toxicity.ExampleIndex(terms, np.array([rng.uniform(1, 5) for _ in range(len(terms))]), contents, np.zeros(1600), np.arange(1600))
+
+    def dense(texts):
+        found = np.zeros((len(texts), len(terms)), np.float32)
+        text, term, weight = index.vectors(texts)
+        found[text, term] = weight
+        return found
+
+    every = dense(asked) @ dense(contents).T
+    for cosines, (near, found) in zip(every, index.nearest(asked, 7), strict=True):
+        assert found.tolist() == pytest.approx([c for c in sorted(cosines, reverse=True)[:7] if c > 0], rel=1e-4)
+        assert cosines[near] == pytest.approx(found, rel=1e-4)
+    looked = index.compare(asked, 7)[2]
+    assert looked.shape == (42, 25) and looked[:40].mean() < 0.5

@@ -1,7 +1,14 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Labelled documents are examples; a text is compared with all of them by the cosine
-of TF-IDF vectors, and the nearest ones vote with their similarity as weight.
+Labelled documents are examples; the nearest ones to a text, by the cosine of TF-IDF
+vectors, vote with their similarity as weight.
+
+They are found exactly, through an inverted index in blocks.  Examples that are alike
+share a block, and for each common term the index knows its largest weight in every
+block.  A text's rare terms have short lists, which are read whole.  With the largest
+weights of its common terms, they bound how near it can come to any example of a block.
+The long lists are then read in the most promising blocks first, and after that only in
+those that could still hold one of the nearest.
 
 The vectors hold every word of the examples, and how many documents hold each word is
 counted over the whole corpus.  Beginnings of words that toxic examples hold more often
@@ -18,13 +25,13 @@ both ways count as toxic; null labels don't count; extra columns are left alone.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,10 +45,14 @@ EXAMPLES = 20_000
 STEM = 3, 8
 #: Examples that vote, and how many average examples their votes are weighed against.
 VOTES, PRIOR = 32, 0.5
-#: Terms that most examples hold, whose weights are kept as a full matrix.
-COMMON = 512
-#: Texts that are handled at once.
-BATCH = 256
+#: Examples of a block, and the blocks that each text is compared with first.
+BLOCK, FIRST = 64, 6
+#: Share of the examples from which on a term's weights are kept as a full matrix.
+COMMON = 0.08
+#: Examples that others are compared with to tell which ones are alike.
+PIVOTS = 16
+#: Texts that are split into words at once, and texts that are compared at once.
+BATCH, COMPARED = 256, 128
 THRESHOLD = 0.3
 
 
@@ -99,12 +110,17 @@ def surprise(toxic: np.ndarray, total: np.ndarray, all_toxic: float, everything:
 def telling_stems(text: np.ndarray, word: np.ndarray, words: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All stems that toxic examples hold so often that not one in all stems would by chance, and how surprising each is."""
     stems, gains = [], []
+    cuts = np.searchsorted(text, [*range(0, len(toxic), 8 * BATCH), len(toxic)]).tolist()  # so many texts at a time
     for length in range(STEM[0], STEM[1] + 1):
         coded = beginnings(words, length).dictionary_encode()
-        stem, count = pc.fill_null(coded.indices, -1).to_numpy()[word], max(1, len(coded.dictionary))
-        held, _ = runs(text[stem >= 0].astype(np.int64) * count + stem[stem >= 0])
-        total = np.bincount(held % count, minlength=count)[: len(coded.dictionary)]
-        hits = np.bincount(held % count, toxic[held // count], minlength=count)[: len(coded.dictionary)]
+        stem, count = pc.fill_null(coded.indices, -1).to_numpy(), max(1, len(coded.dictionary))
+        total, hits = np.zeros(count), np.zeros(count)
+        for some in (slice(*ends) for ends in itertools.pairwise(cuts)):
+            found = stem[word[some]]
+            held, _ = runs(text[some][found >= 0].astype(np.int64) * count + found[found >= 0])
+            total += np.bincount(held % count, minlength=count)
+            hits += np.bincount(held % count, toxic[held // count], minlength=count)
+        total, hits = total[: len(coded.dictionary)], hits[: len(coded.dictionary)]
         stems.append(coded.dictionary)
         gains.append(surprise(hits, np.maximum(total, 1), toxic.sum(), len(toxic)))
     found, gain = pa.concat_arrays(stems), np.concatenate(gains)
@@ -112,31 +128,31 @@ def telling_stems(text: np.ndarray, word: np.ndarray, words: pa.Array, toxic: np
     return found.filter(pa.array(telling)), gain[telling]
 
 
+def hashed(words: pa.Array) -> np.ndarray:
+    """A 64-bit number for each word."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
 @dataclass
 class Terms:
-    """The terms of vectors: words first, then stems."""
+    """The terms of vectors: hashed words in order first, then stems."""
 
-    words: pa.Array
+    words: np.ndarray
     stems: pa.Array
 
     def __len__(self) -> int:
         return len(self.words) + len(self.stems)
 
-    def __reduce__(self) -> tuple:
-        return Terms, (self.words, self.stems)
-
-    @functools.cached_property
-    def numbers(self) -> dict[str, int]:
-        return {w: i for i, w in enumerate(self.words.to_numpy(zero_copy_only=False).tolist())}
-
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's terms, by text and term, and how often it holds them."""
         text, word, words = split_words(texts)
-        kinds = [np.array([self.numbers.get(w, -1) for w in words.to_numpy(zero_copy_only=False).tolist()], np.int64)]
+        names = hashed(words)
+        at = np.searchsorted(self.words[:-1], names) if len(self.words) else np.zeros(len(names), int)
+        kinds = [np.where(self.words[at] == names, at, -1)] if len(self.words) else []
         if len(self.stems):
             stems = [places(beginnings(words, n), self.stems) for n in range(STEM[0], STEM[1] + 1)]
             kinds += [np.where(s >= 0, s + len(self.words), -1) for s in stems]
-        keys = []
+        keys = [np.zeros(0, np.int64)]
         for kind in kinds:
             term = kind[word]
             keys.append(text[term >= 0].astype(np.int64) * len(self) + term[term >= 0])
@@ -144,65 +160,100 @@ class Terms:
         return keys // max(1, len(self)), keys % max(1, len(self)), counts
 
 
+def alike(example: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, terms: int) -> np.ndarray:
+    """The examples in an order that keeps those together which are nearest to the same pivot."""
+    pivots = np.random.default_rng(0).choice(count, min(PIVOTS, count), replace=False)
+    similar, ends = np.zeros((len(pivots), count), np.float32), np.searchsorted(example, np.arange(count + 1))
+    for i, pivot in enumerate(pivots.tolist()):
+        own, vector = slice(ends[pivot], ends[pivot + 1]), np.zeros(terms, np.float32)
+        vector[term[own]] = weight[own]
+        similar[i] = np.bincount(example, weight * vector[term], minlength=count)
+    return np.lexsort((-similar.max(0), similar.argmax(0)))
+
+
 class ExampleIndex:
-    """Vectors of distinct examples with their votes, by term.
+    """Vectors of distinct examples with their votes, by term and block.
 
-    The weights of the ``COMMON`` terms most examples hold are rows of a matrix; those
-    of each other term are listed with the numbers of the examples that hold it.
+    The weights of common terms are kept as a matrix for each block, with the largest ones
+    apart.  Those of each other term are listed with the places of the examples that hold it.
     """
 
     def __init__(self, terms: Terms, weights: np.ndarray, texts: pa.Array, toxic: np.ndarray, names: np.ndarray):
         self.terms, self.weights, self.toxic, self.names = terms, weights.astype(np.float32), toxic, names
         example, term, weight = self.vectors(texts)
-        wordless = np.bincount(example, minlength=len(toxic)) == 0
+        count, self.blocks = len(toxic), -(-len(toxic) // BLOCK)
+        wordless = np.bincount(example, minlength=count) == 0
         self.base = float(toxic[wordless].mean()) if wordless.any() else 0.0
+        self.order = alike(example, term, weight, count, len(terms))
+        place = np.empty(count, np.int32)
+        place[self.order] = np.arange(count)
+        place = place[example]
         held = np.bincount(term, minlength=len(terms))
-        common = np.argsort(-held, kind="stable")[:COMMON]
+        common = np.flatnonzero(held > COMMON * count)
         self.row = np.full(len(terms), -1, np.int32)
         self.row[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), len(toxic)), np.float32)
+        self.matrix = np.zeros((self.blocks, len(common), BLOCK), np.float32)
         often = self.row[term] >= 0
-        self.matrix[self.row[term[often]], example[often]] = weight[often]
-        order = np.argsort(term[~often], kind="stable")
-        self.examples, self.shares = example[~often][order].astype(np.int32), weight[~often][order]
-        self.ends = np.concatenate([[0], np.cumsum(np.where(self.row >= 0, 0, held))])
+        self.matrix[place[often] // BLOCK, self.row[term[often]], place[often] % BLOCK] = weight[often]
+        self.most_common = self.matrix.max(2).T
+        term, place, weight = term[~often], place[~often], weight[~often]
+        order = np.argsort(term, kind="stable")
+        self.places, self.shares = place[order], weight[order]
+        self.ends = np.append(0, np.cumsum(np.where(self.row >= 0, 0, held)))
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The texts' vectors of length 1 as numbers of texts, terms and weights."""
-        found = []
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
         for start in range(0, len(texts), BATCH):
             text, term, count = self.terms.count(texts[start : start + BATCH])
             raw = (1 + np.log(count)) * self.weights[term]
             length = np.sqrt(np.bincount(text, raw * raw))
-            found.append((text + start, term, (raw / length[text]).astype(np.float32)))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.float32))
+            found.append(((text + start).astype(np.int32), term.astype(np.int32), (raw / length[text]).astype(np.float32)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
-    def cosines(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text its cosine with every example."""
-        for start in range(0, len(texts), BATCH):
-            some = texts[start : start + BATCH]
-            text, term, weight = self.vectors(some)
-            often = self.row[term] >= 0
-            asked = np.zeros((len(some), len(self.matrix)), np.float32)
-            asked[text[often], self.row[term[often]]] = weight[often]
-            common = asked @ self.matrix
-            text, term, weight = text[~often], term[~often], weight[~often]
-            first, last = self.ends[term], self.ends[term + 1]
-            bounds = np.searchsorted(text, np.arange(len(some) + 1)).tolist()
-            for i, (a, b) in enumerate(itertools.pairwise(bounds)):
-                if a < b:
-                    lists = [slice(*ends) for ends in zip(first[a:b].tolist(), last[a:b].tolist(), strict=True)]
-                    shares = np.concatenate([self.shares[x] for x in lists]) * np.repeat(weight[a:b], last[a:b] - first[a:b])
-                    common[i] += np.bincount(np.concatenate([self.examples[x] for x in lists]), shares, minlength=len(self.toxic))
-                yield common[i]
+    def compare(self, texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cosines of some texts with the examples, in the index's order, the least that a text's ``k`` nearest have, and the blocks compared.
+
+        Where a block can't hold any of the ``k`` nearest, only rare terms count.
+        """
+        text, term, weight = self.vectors(texts)
+        often = self.row[term] >= 0
+        asked = np.zeros((len(texts), self.matrix.shape[1]), np.float32)
+        asked[text[often], self.row[term[often]]] = weight[often]
+        text, weight, first, last = text[~often], weight[~often], self.ends[term[~often]], self.ends[term[~often] + 1]
+        cosine = np.zeros((len(texts), self.blocks, BLOCK), np.float32)
+        for i, (a, b) in enumerate(itertools.pairwise(np.searchsorted(text, np.arange(len(texts) + 1)).tolist())):
+            if a < b:
+                lists = [slice(*ends) for ends in zip(first[a:b].tolist(), last[a:b].tolist(), strict=True)]
+                shares = np.concatenate([self.shares[x] for x in lists]) * np.repeat(weight[a:b], last[a:b] - first[a:b])
+                cosine[i] = np.bincount(np.concatenate([self.places[x] for x in lists]), shares, minlength=cosine[i].size).reshape(cosine[i].shape)
+        bound = cosine.max(2) + asked @ self.most_common
+
+        def look(into: np.ndarray) -> None:
+            for b in np.flatnonzero(into.any(0)).tolist():
+                rows = np.flatnonzero(into[:, b])
+                cosine[rows, b] += asked[rows] @ self.matrix[b]
+
+        looked = np.zeros(bound.shape, bool)
+        few = min(self.blocks, max(FIRST, -(-k // BLOCK)))
+        best = np.argpartition(-bound, few - 1, axis=1)[:, :few]
+        np.put_along_axis(looked, best, True, axis=1)
+        look(looked)
+        # As many of these cosines are at least this large as texts are wanted, so nothing smaller counts.
+        first = np.take_along_axis(cosine, best[:, :, None], 1).reshape(len(texts), -1)
+        least = np.partition(first, -k, axis=1)[:, -k] if first.shape[1] > k else np.zeros(len(texts), np.float32)
+        more = ~looked & (bound > 0) & (1.0001 * bound >= least[:, None])  # some room for rounding
+        look(more)
+        flat = cosine.reshape(len(texts), -1)
+        return flat, least, looked | more
 
     def nearest(self, texts: pa.Array, k: int = VOTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the ``k`` examples with the largest cosine over 0, at equal cosine the first ones, and these cosines."""
-        for cosine in self.cosines(texts):
-            near = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k]) if len(cosine) > k else np.arange(len(cosine))
-            near = near[cosine[near] > 0]
-            near = near[np.lexsort((near, -cosine[near]))][:k]
-            yield near, cosine[near]
+        for start in range(0, len(texts), COMPARED):
+            for cosine, least in zip(*self.compare(texts[start : start + COMPARED], k)[:2], strict=True):
+                near = np.flatnonzero(cosine >= least if least > 0 else cosine > 0)
+                near = near[np.lexsort((self.order[near], -cosine[near]))][:k]
+                yield self.order[near], cosine[near]
 
     def score(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple[int, float]]]]:
         """Probability of the toxic label and the examples it rests on, with their similarity."""
@@ -242,8 +293,8 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
         contents, toxic, names = pa.array([""]), np.zeros(1), np.zeros(1, np.int64)
     where, word, words = distinct_words(contents)
     stems, gains = telling_stems(where, word, words, toxic) if 0 < toxic.sum() < len(toxic) else (pa.array([], pa.string()), np.zeros(0))
-    terms = Terms(words.filter(pc.not_equal(words, "")), stems)
-    del where, word, words
+    terms = Terms(np.unique(hashed(words.filter(pc.not_equal(words, "")))), stems)
+    del where, word, words, examples, same
     idf = np.log((1 + docs.count()) / (1 + documents_with(terms, texts))) + 1
     return ExampleIndex(terms, idf * np.concatenate([np.ones(len(terms.words)), gains]), contents, toxic, names)
 
