@@ -198,7 +198,7 @@ class ExampleIndex:
         self.most_common = self.matrix.max(2).T
         term, place, weight = term[~often], place[~often], weight[~often]
         order = np.argsort(term, kind="stable")
-        self.places, self.shares = place[order], weight[order]
+        self.places, self.shares = place[order].astype(np.uint16 if count < 1 << 16 else np.int32), weight[order]
         self.ends = np.append(0, np.cumsum(np.where(self.row >= 0, 0, held)))
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -286,17 +286,25 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text"))
     labelled = texts.join(F.broadcast(chosen), "id")  # at most EXAMPLES rows of two numbers
     same = labelled.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.min("id").alias("id"), F.avg("label").alias("toxic"))
-    examples = same.toArrow().sort_by("id").combine_chunks()
-    contents = pa.concat_arrays([pa.array([], pa.string()), *(c.cast(pa.string()) for c in examples["text"].chunks)])
-    toxic, names = examples["toxic"].to_numpy(), examples["id"].to_numpy()
+    # Texts arrive one partition after the other, so the driver holds them only once.
+    parts, names, toxic = [pa.array([], pa.string())], [], []
+    for some in itertools.batched(same.toLocalIterator(), 8 * BATCH):
+        parts.append(pa.array([r.text for r in some], pa.string()))
+        names += [r.id for r in some]
+        toxic += [r.toxic for r in some]
+    order = np.argsort(np.array(names, np.int64))
+    contents, names, toxic = pa.concat_arrays(parts).take(pa.array(order)), np.array(names, np.int64)[order], np.array(toxic, float)[order]
     if not len(contents):
         contents, toxic, names = pa.array([""]), np.zeros(1), np.zeros(1, np.int64)
     where, word, words = distinct_words(contents)
     stems, gains = telling_stems(where, word, words, toxic) if 0 < toxic.sum() < len(toxic) else (pa.array([], pa.string()), np.zeros(0))
     terms = Terms(np.unique(hashed(words.filter(pc.not_equal(words, "")))), stems)
-    del where, word, words, examples, same
+    del where, word, words, parts
     idf = np.log((1 + docs.count()) / (1 + documents_with(terms, texts))) + 1
-    return ExampleIndex(terms, idf * np.concatenate([np.ones(len(terms.words)), gains]), contents, toxic, names)
+    index = ExampleIndex(terms, idf * np.concatenate([np.ones(len(terms.words)), gains]), contents, toxic, names)
+    del contents
+    pa.default_memory_pool().release_unused()
+    return index
 
 
 def toxicity(index: ExampleIndex, text: Column) -> Column:
