@@ -194,3 +194,74 @@ def test_names_in_two_unicode_forms_meet(spark, tables_of):
     root = tables_of(wh_product=(rows, "productid bigint, product_name string, price int, shopid bigint"), wh_shop=([(0, "Zero ")], "shopid bigint, shop_name string"))
     found = {r.phone: (r.offers, r.shops, r.median_price, r.cheapest_shop) for r in comparisons.phone_price_comparison(spark, root).collect()}
     assert found == {"điện thoại x": (2, 1, 10.5, "Zero "), "dien thoai x": (1, 1, 12.0, None)}
+
+
+def month_sales(root):
+    seen, sellers = {}, defaultdict(list)
+    for r, pos, item in brute.items(root):
+        sold = item.get("quantity_sold")
+        product, value = brute.whole(item.get("id")), brute.whole(sold.get("value")) if isinstance(sold, dict) else None
+        if product is not None and value is not None:
+            key = product, r["fetched_at"].date()
+            seen[key] = max(seen.get(key, ()), (r["fetched_at"], r["fetch_id"], pos, value, brute.whole(item.get("price"), "int") or 0))
+    for d in brute.detail_rows(root):
+        if d["seller_id"] is not None:
+            sellers[d["productid"]].append((d["fetched_at"], d["fetch_id"], d["seller_id"]))
+    out, last = defaultdict(lambda: [0.0, 0.0]), {}
+    for (product, day), (*_, value, price) in sorted(seen.items()):
+        if product in last:
+            since, before = last[product]
+            for k in range((day - since).days):
+                on = day - dt.timedelta(days=k)
+                seller = max((s for s in sellers[product] if s[0].date() <= on), default=(0, 0, None))[2]
+                total, units = out[seller, on.replace(day=1)], max(value - before, 0) / (day - since).days
+                total[0] += units
+                total[1] += units * price
+        last[product] = day, value
+    return out
+
+
+def test_monthly_shop_sales(spark, root):
+    got = {(r.shopid, r.month): [r.units, r.revenue] for r in histories.monthly_shop_sales(spark, root).collect()}
+    expected = month_sales(root)
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values, rel=1e-9), key
+
+
+def test_phone_price_index(spark, root):
+    prices = defaultdict(dict)
+    for r, pos, item in brute.items(root):
+        product, price = brute.whole(item.get("id")), brute.whole(item.get("price"), "int")
+        if product is not None and price is not None and price > 0:
+            run = prices[r["category_id"], r["fetched_at"].date()]
+            run[product] = max(run.get(product, ()), (r["fetched_at"], r["fetch_id"], pos, price))
+    got = {(r.category_id, r.run_date): r for r in histories.phone_price_index(spark, root).collect()}
+    assert got.keys() == prices.keys()
+    before = {}
+    for (category, day), run in sorted(prices.items()):
+        earlier, index = before.get(category, ({}, 100.0))
+        ratios = [run[p][-1] / earlier[p][-1] for p in run.keys() & earlier.keys()]
+        change = statistics.geometric_mean(ratios) if ratios else None
+        before[category] = run, index * (change or 1)
+        r = got[category, day]
+        assert (r.matched, r.change, r.price_index) == (len(ratios), change and pytest.approx(change), pytest.approx(before[category][1]))
+
+
+def test_crawl_run_report(spark, root):
+    runs = {(r["category_id"], r["fetched_at"].date()): (set(), [], set()) for r in brute.rows(root, "listing_responses")}
+    for r, data in brute.usable_pages(root):
+        pages, lasts, ids = runs[r["category_id"], r["fetched_at"].date()]
+        pages.add(r["page"])
+        lasts.append(int(json.loads(r["body"])["paging"]["last_page"]))
+        ids |= {brute.whole(i.get("id")) for i in data if isinstance(i, dict)} - {None}
+    details, shops = defaultdict(list), {s["shopid"] for s in brute.seller_rows(root)}
+    for d in brute.detail_rows(root):
+        details[d["productid"]].append(d)
+    expected = []
+    for (category, day), (pages, lasts, ids) in runs.items():
+        near = [[d for d in details[i] if 0 <= (d["fetched_at"].date() - day).days <= 3] for i in ids]
+        count = lambda good: sum(any(map(good, found)) for found in near)
+        expected.append((category, day, max(lasts, default=None), len(pages), len(ids), count(bool), count(lambda d: d["brand_id"] is not None),
+                         count(lambda d: d["seller_id"] is not None), count(lambda d: d["seller_id"] in shops)))
+    assert_same(histories.crawl_run_report(spark, root), expected)
