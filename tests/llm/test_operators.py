@@ -266,3 +266,10 @@ def test_nearest_examples_without_looking_everywhere(spark):
         assert cosines[near] == pytest.approx(found, rel=1e-4)
     looked = index.compare(asked, 7)[2]
     assert looked.shape == (42, 25) and looked[:40].mean() < 0.5
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id bigint, text string")
+    none = spark.createDataFrame([], "doc_id bigint, toxic int")
+    assert [r.score for r in docs.select(toxicity.toxicity(toxicity.learn(docs, none), F.col("text"))["score"].alias("score")).collect()] == [0, 0]
+    assert docs.limit(0).select(toxicity.toxicity(toxicity.learn(docs.limit(0), none), F.col("text"))).count() == 0

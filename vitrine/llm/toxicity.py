@@ -37,6 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
 from vitrine.tables import read
 
 #: Labelled documents that are learned from, those with the smallest hashed ids.
@@ -72,18 +73,6 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Like ``split_words``, with each word once for a text."""
-    held, coded = [], []
-    for start in range(0, len(texts), BATCH):
-        text, word, words = split_words(texts[start : start + BATCH])
-        keys, _ = runs(text.astype(np.int64) * len(words) + word)
-        held.append((keys // len(words) + start).astype(np.int32))
-        coded.append(pa.DictionaryArray.from_arrays(pa.array((keys % len(words)).astype(np.int32)), words))
-    chunks = pa.chunked_array(coded).unify_dictionaries().chunks
-    return np.concatenate(held), np.concatenate([c.indices.to_numpy() for c in chunks]), chunks[0].dictionary
-
-
 def beginnings(words: pa.Array, length: int) -> pa.Array:
     """The first letters of each word; null for shorter words."""
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), pc.utf8_slice_codeunits(words, 0, length), None)
@@ -107,25 +96,45 @@ def surprise(toxic: np.ndarray, total: np.ndarray, all_toxic: float, everything:
     return np.where(inside > share, 2 * gain, 0.0)
 
 
-def telling_stems(text: np.ndarray, word: np.ndarray, words: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def telling_stems(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """All stems that toxic examples hold so often that not one in all stems would by chance, and how surprising each is."""
-    stems, gains = [], []
-    cuts = np.searchsorted(text, [*range(0, len(toxic), 8 * BATCH), len(toxic)]).tolist()  # so many texts at a time
-    for length in range(STEM[0], STEM[1] + 1):
-        coded = beginnings(words, length).dictionary_encode()
-        stem, count = pc.fill_null(coded.indices, -1).to_numpy(), max(1, len(coded.dictionary))
-        total, hits = np.zeros(count), np.zeros(count)
-        for some in (slice(*ends) for ends in itertools.pairwise(cuts)):
-            found = stem[word[some]]
-            held, _ = runs(text[some][found >= 0].astype(np.int64) * count + found[found >= 0])
-            total += np.bincount(held % count, minlength=count)
-            hits += np.bincount(held % count, toxic[held // count], minlength=count)
-        total, hits = total[: len(coded.dictionary)], hits[: len(coded.dictionary)]
-        stems.append(coded.dictionary)
-        gains.append(surprise(hits, np.maximum(total, 1), toxic.sum(), len(toxic)))
-    found, gain = pa.concat_arrays(stems), np.concatenate(gains)
-    telling = gain >= max(1.0, 2 * math.log(max(1, len(found))))
-    return found.filter(pa.array(telling)), gain[telling]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                texts, toxic = batch["text"][start : start + BATCH], batch["toxic"][start : start + BATCH].to_numpy()
+                text, word, words = split_words(texts)
+                for length in range(STEM[0], STEM[1] + 1):
+                    coded = beginnings(words, length).dictionary_encode()
+                    stem, size = pc.fill_null(coded.indices, -1).to_numpy()[word], max(1, len(coded.dictionary))
+                    held, _ = runs(text[stem >= 0].astype(np.int64) * size + stem[stem >= 0])
+                    total, hits = np.bincount(held % size, minlength=size), np.bincount(held % size, toxic[held // size], minlength=size)
+                    used = slice(len(coded.dictionary))
+                    yield pa.record_batch([coded.dictionary.cast(pa.string()), pa.array(total[used].astype(float)), pa.array(hits[used].astype(float))], ["stem", "total", "hits"])
+
+    counts = examples.select("text", "toxic").mapInArrow(count, "stem string, total double, hits double").groupBy("stem").agg(F.sum("total").alias("total"), F.sum("hits").alias("hits"))
+    counts = materialize(examples.sparkSession, counts, "stems")
+    everything, all_toxic = examples.agg(F.count(F.lit(1)), F.sum("toxic")).first()
+    if not everything or not 0 < all_toxic < everything:
+        return pa.array([], pa.string()), np.zeros(0)
+    found = counts.filter(F.col("hits") * everything > F.col("total") * all_toxic).toArrow().sort_by("stem").combine_chunks()
+    gain = surprise(found["hits"].to_numpy(), found["total"].to_numpy(), all_toxic, everything)
+    telling = gain >= max(1.0, 2 * math.log(max(1, counts.count())))
+    stems = pa.concat_arrays([pa.array([], pa.string()), *(c.cast(pa.string()) for c in found["stem"].chunks)])
+    return stems.filter(pa.array(telling)), gain[telling]
+
+
+def distinct_words(examples: DataFrame) -> np.ndarray:
+    """The hashed words of all examples, in order."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BATCH):
+                words = split_words(batch["text"][start : start + BATCH])[2]
+                yield pa.record_batch([pa.array(hashed(words.filter(pc.not_equal(words, ""))).view(np.int64))], ["word"])
+
+    found = examples.select("text").mapInArrow(count, "word long").distinct().toArrow()
+    return np.sort(found["word"].to_numpy().view(np.uint64))
 
 
 def hashed(words: pa.Array) -> np.ndarray:
@@ -171,29 +180,63 @@ def alike(example: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int,
     return np.lexsort((-similar.max(0), similar.argmax(0)))
 
 
-class ExampleIndex:
+class Weighting:
+    """How texts become vectors."""
+
+    def __init__(self, terms: Terms, weights: np.ndarray):
+        self.terms, self.weights = terms, weights.astype(np.float32)
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' vectors of length 1 as numbers of texts, terms and weights."""
+        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+        for start in range(0, len(texts), BATCH):
+            text, term, count = self.terms.count(texts[start : start + BATCH])
+            raw = (1 + np.log(count)) * self.weights[term]
+            length = np.sqrt(np.bincount(text, raw * raw))
+            found.append(((text + start).astype(np.int32), term.astype(np.int32), (raw / length[text]).astype(np.float32)))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def vectors_of(self, examples: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+        """The vectors of examples (``id, text, toxic``), formed in Spark, with their labels and ids, in the order of ids."""
+
+        def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                text, term, weight = self.vectors(batch["text"])
+                ends = np.searchsorted(text, np.arange(len(batch) + 1)).tolist()
+                packed = [pa.array([v[a:b].tobytes() for a, b in itertools.pairwise(ends)], pa.binary()) for v in (term, weight)]
+                yield pa.record_batch([batch["id"], batch["toxic"], *packed], ["id", "toxic", "terms", "weights"])
+
+        rows = examples.select("id", "text", "toxic").mapInArrow(form, "id long, toxic double, terms binary, weights binary").toLocalIterator()
+        rows = sorted(rows, key=lambda r: r.id)
+        lengths = [len(r.terms) // 4 for r in rows]
+        flat = [np.frombuffer(b"".join([r[name] for r in rows]), kind) for name, kind in (("terms", np.int32), ("weights", np.float32))]
+        return (np.repeat(np.arange(len(rows), dtype=np.int32), lengths), *flat), np.array([r.toxic for r in rows], float), np.array([r.id for r in rows], np.int64)
+
+
+class ExampleIndex(Weighting):
     """Vectors of distinct examples with their votes, by term and block.
 
     The weights of common terms are kept as a matrix for each block, with the largest ones
     apart.  Those of each other term are listed with the places of the examples that hold it.
     """
 
-    def __init__(self, terms: Terms, weights: np.ndarray, texts: pa.Array, toxic: np.ndarray, names: np.ndarray):
-        self.terms, self.weights, self.toxic, self.names = terms, weights.astype(np.float32), toxic, names
-        example, term, weight = self.vectors(texts)
+    def __init__(self, terms: Terms, weights: np.ndarray, examples: pa.Array | tuple[np.ndarray, np.ndarray, np.ndarray], toxic: np.ndarray, names: np.ndarray):
+        super().__init__(terms, weights)
+        self.toxic, self.names = toxic, names
+        example, term, weight = examples if isinstance(examples, tuple) else self.vectors(examples)
         count, self.blocks = len(toxic), -(-len(toxic) // BLOCK)
         wordless = np.bincount(example, minlength=count) == 0
         self.base = float(toxic[wordless].mean()) if wordless.any() else 0.0
-        self.order = alike(example, term, weight, count, len(terms))
-        place = np.empty(count, np.int32)
-        place[self.order] = np.arange(count)
-        place = place[example]
         held = np.bincount(term, minlength=len(terms))
         common = np.flatnonzero(held > COMMON * count)
         self.row = np.full(len(terms), -1, np.int32)
         self.row[common] = np.arange(len(common))
-        self.matrix = np.zeros((self.blocks, len(common), BLOCK), np.float32)
         often = self.row[term] >= 0
+        self.order = alike(example[often], self.row[term[often]], weight[often], count, len(common))
+        place = np.empty(count, np.int32)
+        place[self.order] = np.arange(count)
+        place = place[example]
+        self.matrix = np.zeros((self.blocks, len(common), BLOCK), np.float32)
         self.matrix[place[often] // BLOCK, self.row[term[often]], place[often] % BLOCK] = weight[often]
         self.most_common = self.matrix.max(2).T
         term, place, weight = term[~often], place[~often], weight[~often]
@@ -201,16 +244,6 @@ class ExampleIndex:
         self.places, self.shares = place[order].astype(np.uint16 if count < 1 << 16 else np.int32), weight[order]
         self.ends = np.append(0, np.cumsum(np.where(self.row >= 0, 0, held)))
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' vectors of length 1 as numbers of texts, terms and weights."""
-        found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
-        for start in range(0, len(texts), BATCH):
-            text, term, count = self.terms.count(texts[start : start + BATCH])
-            raw = (1 + np.log(count)) * self.weights[term]
-            length = np.sqrt(np.bincount(text, raw * raw))
-            found.append(((text + start).astype(np.int32), term.astype(np.int32), (raw / length[text]).astype(np.float32)))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
-
     def compare(self, texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cosines of some texts with the examples, in the index's order, the least that a text's ``k`` nearest have, and the blocks compared.
 
@@ -285,26 +318,17 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(EXAMPLES)
     texts = docs.select(docs[key].alias("id"), docs[text].alias("text"))
     labelled = texts.join(F.broadcast(chosen), "id")  # at most EXAMPLES rows of two numbers
-    same = labelled.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.min("id").alias("id"), F.avg("label").alias("toxic"))
-    # Texts arrive one partition after the other, so the driver holds them only once.
-    parts, names, toxic = [pa.array([], pa.string())], [], []
-    for some in itertools.batched(same.toLocalIterator(), 8 * BATCH):
-        parts.append(pa.array([r.text for r in some], pa.string()))
-        names += [r.id for r in some]
-        toxic += [r.toxic for r in some]
-    order = np.argsort(np.array(names, np.int64))
-    contents, names, toxic = pa.concat_arrays(parts).take(pa.array(order)), np.array(names, np.int64)[order], np.array(toxic, float)[order]
-    if not len(contents):
-        contents, toxic, names = pa.array([""]), np.zeros(1), np.zeros(1, np.int64)
-    where, word, words = distinct_words(contents)
-    stems, gains = telling_stems(where, word, words, toxic) if 0 < toxic.sum() < len(toxic) else (pa.array([], pa.string()), np.zeros(0))
-    terms = Terms(np.unique(hashed(words.filter(pc.not_equal(words, "")))), stems)
-    del where, word, words, parts
+    content = F.coalesce("text", F.lit("")).alias("text")
+    same = labelled.groupBy(content).agg(F.min("id").cast("long").alias("id"), F.avg("label").alias("toxic"))
+    examples = materialize(docs.sparkSession, same, "examples")
+    stems, gains = telling_stems(examples)
+    terms = Terms(distinct_words(examples), stems)
     idf = np.log((1 + docs.count()) / (1 + documents_with(terms, texts))) + 1
-    index = ExampleIndex(terms, idf * np.concatenate([np.ones(len(terms.words)), gains]), contents, toxic, names)
-    del contents
-    pa.default_memory_pool().release_unused()
-    return index
+    weights = idf * np.concatenate([np.ones(len(terms.words)), gains])
+    vectors, toxic, names = Weighting(terms, weights).vectors_of(examples)
+    if not len(names):
+        vectors, toxic, names = pa.array([""]), np.zeros(1), np.zeros(1, np.int64)
+    return ExampleIndex(terms, weights, vectors, toxic, names)
 
 
 def toxicity(index: ExampleIndex, text: Column) -> Column:
