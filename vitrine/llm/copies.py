@@ -9,7 +9,9 @@ Wherever a digest was seen before, the texts themselves are compared, so that tw
 texts with one digest stay two.
 
 Everything here runs as DataFrame operations.  Copies are counted before any
-shuffle, so a text that a third of all documents share does not gather anywhere.
+shuffle.  The marks are then joined to the documents by digest; where a third of all
+documents share one text, Spark's skew handling (``spark.sql.adaptive.skewJoin.enabled``)
+splits that join.
 
 Results for odd input: a null text counts as empty; a null id as smaller than
 any other; of repeated rows with the same id exactly one is kept.  Input columns

@@ -19,7 +19,6 @@ a partition, which a scan keeps when a lost task runs again.
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterator
 
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from vitrine.llm.words import TextEncoder, byte_symbols, limit_batches, read_vocabulary
+from vitrine.llm.words import TextEncoder, byte_symbols, limit_batches, read_vocabulary, returning_memory
 from vitrine.tables import read
 
 CAPACITY = 2048
@@ -58,12 +57,6 @@ class LibraryEncoder(TextEncoder):
         return np.concatenate(ids)
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> LibraryEncoder:
-    """One encoder for each vocabulary and Python worker, so that known words last from task to task."""
-    return LibraryEncoder(vocabulary)
-
-
 class OpenSequences:
     """Open sequences by free room, with the tightest fit found through a segment tree.
 
@@ -129,19 +122,21 @@ def pieces(docs: DataFrame, vocabulary: str, text: str = "text", capacity: int =
     kind = "array<struct<start: bigint, length: bigint, ids: binary, doc_tokens: bigint>>"
 
     @F.arrow_udf(kind)
-    def cut(texts: pa.Array) -> pa.Array:
-        ends, starts, lengths, chunks, totals = [0], [], [], [], []
-        for ids in encoder(vocabulary).encode(texts.to_pylist()):
-            ids = np.append(ids, np.uint32(END)).astype("<u4")
-            for start in range(0, len(ids), capacity):
-                part = ids[start : start + capacity]
-                starts.append(start)
-                lengths.append(len(part))
-                chunks.append(part.tobytes())
-                totals.append(len(ids))
-            ends.append(len(starts))
-        fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(chunks, pa.binary()), pa.array(totals, pa.int64())]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids", "doc_tokens"]))
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = LibraryEncoder(vocabulary)  # for one task: what idle workers keep is missing elsewhere
+        for texts in returning_memory(batches):
+            ends, starts, lengths, chunks, totals = [0], [], [], [], []
+            for ids in encoder.encode(texts.to_pylist()):
+                ids = np.append(ids, np.uint32(END)).astype("<u4")
+                for start in range(0, len(ids), capacity):
+                    part = ids[start : start + capacity]
+                    starts.append(start)
+                    lengths.append(len(part))
+                    chunks.append(part.tobytes())
+                    totals.append(len(ids))
+                ends.append(len(starts))
+            fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(chunks, pa.binary()), pa.array(totals, pa.int64())]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids", "doc_tokens"]))
 
     # Within one select, Spark adds no filter on the pieces, which would run the encoder a second time.
     return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text]).alias("doc"), F.inline(cut(docs[text])))

@@ -37,6 +37,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.words import returning_memory
 from vitrine.session import materialize
 from vitrine.tables import read
 
@@ -300,7 +301,7 @@ def documents_with(terms: Terms, texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(terms), np.int64)
-        for batch in batches:
+        for batch in returning_memory(batches):
             for start in range(0, len(batch), BATCH):
                 held += np.bincount(terms.count(batch["text"][start : start + BATCH])[1], minlength=len(terms))
         term = np.flatnonzero(held)
@@ -334,12 +335,13 @@ def learn(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
 def toxicity(index: ExampleIndex, text: Column) -> Column:
     """The struct ``score, evidence`` of a text; ``evidence`` names the nearest examples and how similar they are."""
 
-    def rate(texts: pa.Array) -> pa.Array:
-        distinct = pc.fill_null(texts, "").dictionary_encode()
-        found = list(index.score(distinct.dictionary))
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64())]))
-        evidence = pa.array([[{"example": n, "similarity": c} for n, c in near] for _, near in found], kind)
-        return pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), evidence], ["score", "evidence"]).take(distinct.indices)
+        for texts in returning_memory(batches):
+            distinct = pc.fill_null(texts, "").dictionary_encode()
+            found = list(index.score(distinct.dictionary))
+            evidence = pa.array([[{"example": n, "similarity": c} for n, c in near] for _, near in found], kind)
+            yield pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), evidence], ["score", "evidence"]).take(distinct.indices)
 
     return F.arrow_udf(rate, "struct<score: double, evidence: array<struct<example: bigint, similarity: double>>>")(text)
 

@@ -13,6 +13,7 @@ import itertools
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,15 @@ def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def returning_memory(batches: Iterator[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The batches of a task; after the last one, memory that Arrow holds unused goes back to the system.
+
+    Spark keeps a task's Python worker for a while, and what it holds then is missing in the next stage.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def byte_symbols() -> list[str]:
     """A printable character for each byte: itself where it is printable, else the next unused one from U+0100."""
     printable = {*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
