@@ -3,6 +3,10 @@
 Toxic documents go first, then exact copies, then all but one of each group of near
 copies; secrets in what is left are masked, and the texts are packed.  Each stage's
 result is written to the shared work folder and read again by the next.
+
+Results for odd input: null and empty texts are equal, so one document of them stays and
+becomes a sequence piece of its end mark alone; without labels no document is toxic;
+extra columns are carried up to packing; an empty table gives an empty result.
 """
 
 from __future__ import annotations
